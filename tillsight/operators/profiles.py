@@ -126,7 +126,7 @@ def cohorts_all_grains(lines: DataFrame, grains: dict = COHORT_GRAINS) -> DataFr
         cond = F.grouping_id() == F.lit(gid)
         grain_col = F.when(cond, F.lit(grain)) if grain_col is None else grain_col.when(cond, F.lit(grain))
     agg = pairs.groupingSets([list(g) for g in grains.values()], *all_keys).agg(
-        grain_col.cast("int").alias("grain"), F.count(F.lit(1)).alias("n_users")
+        grain_col.cast("int").alias("grain"), F.count_distinct("user_id").alias("n_users")
     )
     return agg.select("grain", *all_keys, "n_users")
 

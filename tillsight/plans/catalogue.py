@@ -48,3 +48,15 @@ def category_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_bestsellers(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
     """The m most-bought products of every category."""
     return catalog.category_bestsellers(category_product_counts(spark, data_dir), m)
+
+
+def catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catalogue job: write product popularity, product signatures and the
+    ranked catalogue (with signature sizes) for the recommenders; the ranked
+    catalogue is computed from the two written tables."""
+    from tillsight.plans.output import run_dir, write_table
+
+    out = run_dir(spark, "catalogue", out_dir)
+    pop = write_table(inputs.popularity(spark, data_dir), f"{out}/product_popularity")
+    sigs = write_table(inputs.signatures(spark, data_dir), f"{out}/product_signatures")
+    return write_table(catalog.catalogue(sigs, pop), f"{out}/ranked_catalogue")

@@ -40,3 +40,12 @@ def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.explode_categories(
         train_lines(spark, data_dir, "user_id", "product_id", "purchase", *_SLOTS)
     )
+
+
+def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales report job: write revenue, lines and shares per demographic
+    value as a table and return it."""
+    from tillsight.plans.output import run_dir, write_table
+
+    out = run_dir(spark, "sales_report", out_dir)
+    return write_table(sales_report_table(spark, data_dir), f"{out}/report")

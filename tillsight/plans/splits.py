@@ -29,3 +29,27 @@ def unseen_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row cold-start summary."""
     return splits.split_summary(logs.holdout_log(spark, data_dir), logs.purchase_log(spark, data_dir))
+
+
+def cold_start_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train versus hold-out job: write the unseen product and user ids and
+    report the counts on both sides in one row."""
+    from pyspark.sql import functions as F
+
+    from tillsight.plans.output import run_dir, write_table
+
+    out = run_dir(spark, "cold_start", out_dir)
+    train = logs.purchase_log(spark, data_dir)
+    test = logs.holdout_log(spark, data_dir)
+    prods = write_table(unseen_products(spark, data_dir), f"{out}/unseen_products")
+    users = write_table(unseen_users(spark, data_dir), f"{out}/unseen_users")
+    t = train.agg(F.count_distinct("user_id").alias("train_users"), F.count_distinct("product_id").alias("train_products"))
+    h = test.agg(F.count_distinct("user_id").alias("test_users"), F.count_distinct("product_id").alias("test_products"))
+    u = users.agg(F.count(F.lit(1)).alias("unseen_users"))
+    p = prods.agg(
+        F.count(F.lit(1)).alias("unseen_products"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("unseen_product_lines"),
+    )
+    # Four single-row aggregates placed side by side.
+    row = t.join(h, how="inner").join(u, how="inner").join(p, how="inner")
+    return write_table(row, f"{out}/report")

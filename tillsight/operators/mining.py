@@ -9,6 +9,7 @@ of S; itemsets and antecedents are reported in ascending text order.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -22,9 +23,10 @@ MAX_ENUMERABLE_SUBSETS = 10**8
 
 
 def min_count_for(min_support: float, n_baskets: int) -> int:
-    """Smallest integer count meeting ``freq >= min_support * n`` (the same
-    double arithmetic as the threshold itself)."""
-    return max(1, math.ceil(min_support * n_baskets))
+    """Smallest integer count meeting ``freq >= min_support * n``, with the
+    support taken exactly as written (0.07 of 100 baskets is 7, not the 8 a
+    binary double product would round up to)."""
+    return max(1, math.ceil(Decimal(repr(min_support)) * n_baskets))
 
 
 def frequent_items(basket_items: DataFrame, lines: DataFrame, threshold: int = 1000) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,7 @@ def _centroid_literal(centroids: list[list[float]]):
     return F.array(*[F.array(*[F.lit(float(x)).cast("double") for x in c]) for c in centroids])
 
 
-def assign_dense(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
+def assign_dense(vectors: DataFrame, centroids: list[list[float]], keep_features: bool = False) -> DataFrame:
     """Nearest centroid and squared distance for every user, by array
     functions inside the JVM (no join)."""
     cents = _centroid_literal(centroids)
@@ -60,15 +61,17 @@ def assign_dense(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
         ),
     )
     best = F.array_min(dists)
+    extra = ["features"] if keep_features else []
     return vectors.select(
-        "user_id", best["j"].cast("int").alias("cluster"), best["d"].cast("double").alias("sq_distance")
+        "user_id", best["j"].cast("int").alias("cluster"), best["d"].cast("double").alias("sq_distance"), *extra
     )
 
 
-def dense_means(vectors: DataFrame, assignment: DataFrame, dims: int) -> dict[int, tuple[int, list[float]]]:
-    """Per-cluster member count and mean vector (k rows to the driver)."""
-    joined = assignment.select("user_id", "cluster").join(vectors, "user_id")
-    rows = joined.groupBy("cluster").agg(
+def dense_means(vectors: DataFrame, centroids: list[list[float]], dims: int) -> dict[int, tuple[int, list[float]]]:
+    """Assign and average in one pass: per-cluster member count and mean
+    vector (k rows to the driver)."""
+    assigned = assign_dense(vectors, centroids, keep_features=True)
+    rows = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]
     ).collect()
     return {r["cluster"]: (r["n"], [float(r[f"m{i}"]) for i in range(dims)]) for r in rows}
@@ -92,17 +95,18 @@ def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: in
     Returns the last round's assignment with distances to the centroids it
     used.
     """
-    vectors = cut_lineage(vectors.select("user_id", "features"))
+    # Checkpointed for recovery, and kept in memory (spilling to disk) while
+    # the rounds re-read it.
+    vectors = cut_lineage(vectors.select("user_id", "features")).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = sample_seed_users(vectors, k, seed).orderBy("cluster").collect()
     centroids = [list(map(float, r["features"])) for r in seeds]
     dims = len(centroids[0]) if centroids else 0
     costs: list[float] = []
     rounds, converged, sizes = 0, False, {}
     for rounds in range(1, max_iter + 1):
-        assignment = assign_dense(vectors, centroids)
         if track_cost:
-            costs.append(float(assignment.agg(F.sum("sq_distance")).first()[0] or 0.0))
-        means = dense_means(vectors, assignment, dims)
+            costs.append(float(assign_dense(vectors, centroids).agg(F.sum("sq_distance")).first()[0] or 0.0))
+        means = dense_means(vectors, centroids, dims)
         sizes = {j: means[j][0] if j in means else 0 for j in range(len(centroids))}
         moved = [means[j][1] if j in means else centroids[j] for j in range(len(centroids))]
         if moved == centroids:
@@ -111,6 +115,7 @@ def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: in
         if rounds == max_iter:
             break
         centroids = moved
+    vectors.unpersist()
     return DenseResult(assign_dense(vectors, centroids), centroids, sizes, rounds, converged, costs)
 
 

@@ -36,7 +36,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str, k: int = 20, seed: int
     vectors = category_vectors(spark, data_dir)
     seeds = segments.sample_seed_users(vectors, k, seed).orderBy("cluster").collect()
     cents = [list(map(float, r["features"])) for r in seeds]
-    means = segments.dense_means(vectors, segments.assign_dense(vectors, cents), len(cents[0]) if cents else 0)
+    means = segments.dense_means(vectors, cents, len(cents[0]) if cents else 0)
     rows = [(j, means[j][0] if j in means else 0, means[j][1] if j in means else cents[j]) for j in range(len(cents))]
     return spark.createDataFrame(rows, "cluster INT, n_users BIGINT, features ARRAY<DOUBLE>")
 

@@ -22,7 +22,8 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # Structs: values in field order, as Spark rows give them.
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, _dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)

@@ -32,11 +32,11 @@ DEFAULT_ROWS_PER_BUCKET = 4_000_000
 MAX_BUCKETS = 200_000
 
 
-def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> DataFrame:
+def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
     n = df.select(seq).count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0).cast("int"))
+        return df.withColumn("_bucket", F.lit(0).cast("int")), 1
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.approxQuantile(seq, probs, 1.0 / (4 * buckets))
     splits = sorted({float(b) for b in bounds if b is not None})
@@ -46,7 +46,7 @@ def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> Data
     # double is monotone in BIGINT, so equal or ordered ids keep their order
     # across buckets even where precision is lost.
     out = bucketizer.transform(df.withColumn(tmp, F.col(seq).cast("double")))
-    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop(tmp, "_bucket_d")
+    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop(tmp, "_bucket_d"), len(splits) - 1
 
 
 def assign_order_ids(
@@ -62,7 +62,7 @@ def assign_order_ids(
     one copy of each is kept. The result does not depend on how the input is
     split into files or partitions.
     """
-    b = _with_position_bucket(lines, seq, rows_per_bucket)
+    b, n_buckets = _with_position_bucket(lines, seq, rows_per_bucket)
     w = Window.partitionBy("_bucket").orderBy(seq)
     prev_key = F.lag(key).over(w)
     prev_seq = F.lag(seq).over(w)
@@ -79,6 +79,11 @@ def assign_order_ids(
         "_local_run",
         F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     ).where(~F.col("_is_copy"))
+    if n_buckets == 1:
+        # One bucket holds the whole log: its run numbers are the order ids.
+        return local.withColumn("order_id", F.col("_local_run").cast("bigint")).drop(
+            "_bucket", "_is_copy", "_change", "_local_run"
+        )
 
     summary = local.groupBy("_bucket").agg(
         F.max("_local_run").alias("_runs"),

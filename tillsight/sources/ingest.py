@@ -47,7 +47,8 @@ def validation_reasons(df: DataFrame) -> Column:
 
 def check(raw: DataFrame) -> DataFrame:
     """Distinct lines with the ``reasons`` array of failed checks."""
-    lines = raw.dropDuplicates(["line_id"])
+    # Copies are identical rows, so a hash-based distinct removes them.
+    lines = raw.distinct()
     return lines.withColumn("reasons", validation_reasons(lines))
 
 

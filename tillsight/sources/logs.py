@@ -148,8 +148,9 @@ def read_purchase_csv(spark: SparkSession, path: str, with_sequence: bool = True
 def distinct_lines(df: DataFrame, *cols: str) -> DataFrame:
     """One row per ``line_id`` with the given columns.
 
-    Copies of a line are identical, so any copy may be kept. Pruning first
-    means the de-duplicating shuffle carries only the needed columns.
+    Copies of a line are identical rows, so a plain ``distinct`` over the
+    pruned columns keeps one of each: a hash aggregation with map-side
+    de-duplication, and the shuffle carries only the needed columns.
     """
     keep = ["line_id"] + [c for c in cols if c != "line_id"]
-    return df.select(*keep).dropDuplicates(["line_id"])
+    return df.select(*keep).distinct()

@@ -41,26 +41,27 @@ def sample_seed_users(vectors: DataFrame, k: int = 20, seed: int = 1992) -> Data
     return seed_users(vectors, k, seed).select("cluster", "user_id", "features")
 
 
-def _centroid_literal(centroids: list[list[float]]):
-    return F.array(*[F.array(*[F.lit(float(x)).cast("double") for x in c]) for c in centroids])
+def _double_literal(x: float) -> str:
+    # repr is the shortest text that parses back to the same double.
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def nearest_centroid_expr(centroids: list[list[float]], features: str = "features"):
+    """``struct(d, j)`` of the nearest centroid: squared distances to the k
+    centroids (literals), minimum by distance then index. Built as one SQL
+    expression so a round costs one call into the JVM to plan."""
+    cents = ", ".join("array(" + ", ".join(_double_literal(x) for x in c) + ")" for c in centroids)
+    return F.expr(
+        f"array_min(transform(array({cents}), (c, j) -> named_struct("
+        f"'d', aggregate(zip_with({features}, c, (a, b) -> (a - b) * (a - b)), CAST(0 AS DOUBLE), (acc, x) -> acc + x), "
+        f"'j', j)))"
+    )
 
 
 def assign_dense(vectors: DataFrame, centroids: list[list[float]], keep_features: bool = False) -> DataFrame:
     """Nearest centroid and squared distance for every user, by array
     functions inside the JVM (no join)."""
-    cents = _centroid_literal(centroids)
-    dists = F.transform(
-        cents,
-        lambda c, j: F.struct(
-            F.aggregate(
-                F.zip_with(F.col("features"), c, lambda a, b: (a - b) * (a - b)),
-                F.lit(0.0).cast("double"),
-                lambda acc, x: acc + x,
-            ).alias("d"),
-            j.alias("j"),
-        ),
-    )
-    best = F.array_min(dists)
+    best = nearest_centroid_expr(centroids)
     extra = ["features"] if keep_features else []
     return vectors.select(
         "user_id", best["j"].cast("int").alias("cluster"), best["d"].cast("double").alias("sq_distance"), *extra

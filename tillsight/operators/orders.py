@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lines per position bucket. Each bucket is sorted inside one task, so this
-# bounds the per-task sort at a few hundred MB of narrow rows.
-DEFAULT_ROWS_PER_BUCKET = 4_000_000
+# keeps each per-task sort to tens of MB of narrow rows.
+DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 200_000
 
 

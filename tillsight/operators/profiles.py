@@ -79,22 +79,18 @@ def encode_demographics(lines: DataFrame) -> DataFrame:
 def age_zscore(lines: DataFrame) -> DataFrame:
     """Standardised age per distinct (user, age code): the distance from the
     mean over those pairs in sample standard deviations. The mean and
-    deviation are one global aggregate (a single row), added back by a
-    broadcast of that row."""
+    deviation are one global aggregate; its two numbers come back as
+    literals for the per-row arithmetic."""
     pairs = lines.select("user_id", age_code("age").alias("age_code")).distinct()
     stats = pairs.where(F.col("age_code").isNotNull()).agg(
-        F.avg("age_code").alias("_mean"), F.stddev_samp("age_code").alias("_sd")
-    )
-    return pairs.join(F.broadcast(stats), how="left").select(
-        "user_id",
-        "age_code",
-        F.when(
-            F.col("age_code").isNotNull() & F.col("_sd").isNotNull() & (F.col("_sd") != 0),
-            (F.col("age_code") - F.col("_mean")) / F.col("_sd"),
-        )
-        .cast("double")
-        .alias("age_z"),
-    )
+        F.avg("age_code").alias("mean"), F.stddev_samp("age_code").alias("sd")
+    ).first()
+    mean, sd = stats["mean"], stats["sd"]
+    if mean is None or sd is None or sd == 0:
+        z = F.lit(None).cast("double")
+    else:
+        z = (F.col("age_code") - F.lit(float(mean))) / F.lit(float(sd))
+    return pairs.select("user_id", "age_code", z.cast("double").alias("age_z"))
 
 
 def demographic_cohorts(lines: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFrame:

@@ -158,13 +158,20 @@ def recommend_mixed(
     walk = budget_walk(ranked, ["user_id"], sizes, n, m)
     walk = walk.withColumn("half", F.floor(F.col("take") / 2).cast("int")).where(F.col("half") > 0)
     cat = catalogue.select("signature", "rank", "product_id")
-    popular = walk.join(cat, "signature").where(F.col("rank") <= F.col("half")).select(
-        "user_id", "pref", "signature", F.lit(1).alias("part"), F.col("rank").alias("r"), "product_id",
-    )
+    # No signature gives more than m div 2 of either half: filtering the
+    # catalogue on that literal first keeps the popular join small.
+    most = max(m // 2, 1)
+    popular = walk.join(cat.where(F.col("rank") <= F.lit(most)), "signature").where(
+        F.col("rank") <= F.col("half")
+    ).select("user_id", "pref", "signature", F.lit(1).alias("part"), F.col("rank").alias("r"), "product_id")
+    # The random half must look at every product of the signature (the draw
+    # depends on the user), but the literal bound on the row number lets
+    # Spark keep only the best few per (user, signature) before shuffling.
     drawn = walk.join(cat, "signature").withColumn("_h", md5_rank_key(seed, "user_id", "signature", "product_id"))
     wr = Window.partitionBy("user_id", "signature").orderBy("_h")
     random_half = (
         drawn.withColumn("r", F.row_number().over(wr))
+        .where(F.col("r") <= F.lit(most))
         .where(F.col("r") <= F.col("half"))
         .select("user_id", "pref", "signature", F.lit(0).alias("part"), "r", "product_id")
     )

@@ -7,10 +7,12 @@ products never seen in training removed and emptied orders dropped.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import evaluate, profiles, recommend
+from tillsight.operators import catalog, evaluate, orders, profiles, recommend
 from tillsight.plans import catalogue as catalogue_plans
 from tillsight.plans import inputs
 from tillsight.plans import profiles as profile_plans
@@ -87,14 +89,82 @@ def hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.hit_summary(product_hits(spark, data_dir))
 
 
+@dataclass
+class TrainingTables:
+    """The training-side inputs every recommender draws on."""
+
+    users: DataFrame
+    vectors: DataFrame
+    bestsellers: DataFrame
+    signatures: DataFrame
+    catalogue: DataFrame
+    user_signature_counts: DataFrame
+    cohort_counts: DataFrame
+    current_cohorts: DataFrame
+
+
+def training_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> TrainingTables:
+    """Derive all recommender inputs from one copy of the distinct training
+    lines. With ``out`` the lines, baskets and catalogue are written there
+    first, so several recommenders share one de-duplication and one order
+    numbering instead of each recomputing them."""
+    keys = list(DEMOGRAPHICS)
+    lines = inputs.train_lines(spark, data_dir, "user_id", "product_id", *keys, *_SLOTS)
+    if out:
+        lines = write_table(lines, f"{out}/_inputs/lines")
+    items = orders.basket_lines(orders.assign_order_ids(lines.select("line_id", "user_id", "product_id")))
+    sigs = catalog.product_signatures(lines)
+    pop = catalog.product_popularity(lines)
+    if out:
+        items = write_table(items, f"{out}/_inputs/basket_items")
+        sigs = write_table(sigs, f"{out}/_inputs/signatures")
+        pop = write_table(pop, f"{out}/_inputs/popularity")
+    cat = catalog.catalogue(sigs, pop)
+    if out:
+        cat = write_table(cat, f"{out}/_inputs/catalogue")
+    user_counts = profiles.user_signature_counts(items, sigs)
+    members = profiles.cohort_membership(lines, keys)
+    return TrainingTables(
+        users=lines.select("user_id").distinct(),
+        vectors=profiles.user_category_vectors(lines),
+        bestsellers=catalog.category_bestsellers(catalog.category_product_counts(lines), 3),
+        signatures=sigs,
+        catalogue=cat,
+        user_signature_counts=user_counts,
+        cohort_counts=profiles.cohort_signature_counts(user_counts, members, keys),
+        current_cohorts=profiles.last_profile(lines, keys),
+    )
+
+
+def _category_bestsellers(t: TrainingTables) -> DataFrame:
+    return recommend.recommend_by_category(recommend.top_categories(t.vectors, 10), t.bestsellers)
+
+
+def _cohort(t: TrainingTables) -> DataFrame:
+    return recommend.recommend_by_cohort(t.cohort_counts, t.current_cohorts, t.catalogue, list(DEMOGRAPHICS), 6, 6)
+
+
+def _mixed(t: TrainingTables) -> DataFrame:
+    return recommend.recommend_mixed(t.user_signature_counts, t.users, t.catalogue, 6, 6, 191)
+
+
+def _top_signatures(t: TrainingTables) -> DataFrame:
+    return recommend.top_signatures(t.user_signature_counts, t.users, t.signatures, 6)
+
+
+def _top_categories(t: TrainingTables) -> DataFrame:
+    return recommend.top_categories(t.vectors, 5)
+
+
 # Each recommender with its hit rule: a builder of the recommendation table
-# and the kind of item matched against hold-out baskets.
+# from the training tables, and the kind of item matched against hold-out
+# baskets.
 RECOMMENDERS = {
-    "category_bestsellers": (lambda s, d: recommend_by_category(s, d, 10, 3), "product"),
-    "cohort": (lambda s, d: recommend_by_cohort(s, d, 6, 6), "product"),
-    "mixed": (lambda s, d: recommend_mixed(s, d, 6, 6, 191), "product"),
-    "top_signatures": (lambda s, d: top_signatures(s, d, 6), "signature"),
-    "top_categories": (lambda s, d: top_categories(s, d, 5), "category"),
+    "category_bestsellers": (_category_bestsellers, "product"),
+    "cohort": (_cohort, "product"),
+    "mixed": (_mixed, "product"),
+    "top_signatures": (_top_signatures, "signature"),
+    "top_categories": (_top_categories, "category"),
 }
 
 
@@ -106,6 +176,12 @@ def _hits(kind: str, baskets: DataFrame, recs: DataFrame, signatures: DataFrame)
     return evaluate.category_hits(baskets, recs, signatures)
 
 
+def _holdout_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out baskets: orders numbered on all hold-out lines, then cut to
+    products found in training (a one-column distinct of the training log)."""
+    return orders.holdout_baskets(inputs.test_orders(spark, data_dir), inputs.train_products(spark, data_dir))
+
+
 def evaluate_recommender(
     spark: SparkSession, data_dir: str, recommender: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -113,10 +189,10 @@ def evaluate_recommender(
     baskets, then report users served, hits, baskets and hit rate."""
     build, kind = RECOMMENDERS[recommender]
     out = run_dir(spark, f"evaluate_{recommender}", out_dir)
-    recs = write_table(build(spark, data_dir), f"{out}/recommendations")
-    baskets = write_table(inputs.holdout_baskets(spark, data_dir), f"{out}/holdout_baskets")
-    sigs = inputs.signatures(spark, data_dir)
-    report = evaluate.evaluation_row(_hits(kind, baskets, recs, sigs), recs)
+    t = training_tables(spark, data_dir, out)
+    recs = write_table(build(t), f"{out}/recommendations")
+    baskets = write_table(_holdout_baskets(spark, data_dir), f"{out}/holdout_baskets")
+    report = evaluate.evaluation_row(_hits(kind, baskets, recs, t.signatures), recs)
     return write_table(report, f"{out}/report")
 
 
@@ -144,12 +220,12 @@ def recommender_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
     """All five recommenders scored on the same hold-out baskets, built and
     written once."""
     out = run_dir(spark, "recommender_comparison", out_dir)
-    baskets = write_table(inputs.holdout_baskets(spark, data_dir), f"{out}/holdout_baskets")
-    sigs = write_table(inputs.signatures(spark, data_dir), f"{out}/product_signatures")
+    t = training_tables(spark, data_dir, out)
+    baskets = write_table(_holdout_baskets(spark, data_dir), f"{out}/holdout_baskets")
     rows = None
     for name, (build, kind) in RECOMMENDERS.items():
-        recs = write_table(build(spark, data_dir), f"{out}/recommendations/{name}")
-        summary = evaluate.hit_summary(_hits(kind, baskets, recs, sigs)).select(
+        recs = write_table(build(t), f"{out}/recommendations/{name}")
+        summary = evaluate.hit_summary(_hits(kind, baskets, recs, t.signatures)).select(
             F.lit(name).alias("recommender"), "n_hits", "n_baskets", "hit_rate"
         )
         rows = summary if rows is None else rows.unionByName(summary)

@@ -6,9 +6,11 @@ distance (ties to the lower cluster number) and moves each centroid to its
 members' mean; an empty cluster keeps its centroid. The loop stops when no
 centroid moves or after ``max_iter`` rounds.
 
-Dense category vectors: the k centroids (k x 20 numbers) travel inside the
-assignment expression as literals, so a round is one pass over the user
-vectors and only the new centroids reach the driver.
+Dense category vectors: the k centroids (k x 20 numbers) travel with the
+task; every Arrow batch of user vectors is scored with NumPy and folded into
+per-cluster counts and sums before the shuffle, so a round is one pass over
+the user vectors, at most k rows per batch cross the network, and only the
+k new centroids reach the driver.
 
 Sparse product vectors: users are never densified. Centroids are a long
 table ``(cluster, product_id, value)`` and the distance is
@@ -19,6 +21,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,41 +45,72 @@ def sample_seed_users(vectors: DataFrame, k: int = 20, seed: int = 1992) -> Data
     return seed_users(vectors, k, seed).select("cluster", "user_id", "features")
 
 
-def _double_literal(x: float) -> str:
-    # repr is the shortest text that parses back to the same double.
-    return f"CAST('{float(x)!r}' AS DOUBLE)"
-
-
-def nearest_centroid_expr(centroids: list[list[float]], features: str = "features"):
-    """``struct(d, j)`` of the nearest centroid: squared distances to the k
-    centroids (literals), minimum by distance then index. Built as one SQL
-    expression so a round costs one call into the JVM to plan."""
-    cents = ", ".join("array(" + ", ".join(_double_literal(x) for x in c) + ")" for c in centroids)
-    return F.expr(
-        f"array_min(transform(array({cents}), (c, j) -> named_struct("
-        f"'d', aggregate(zip_with({features}, c, (a, b) -> (a - b) * (a - b)), CAST(0 AS DOUBLE), (acc, x) -> acc + x), "
-        f"'j', j)))"
-    )
-
-
-def assign_dense(vectors: DataFrame, centroids: list[list[float]], keep_features: bool = False) -> DataFrame:
-    """Nearest centroid and squared distance for every user, by array
-    functions inside the JVM (no join)."""
-    best = nearest_centroid_expr(centroids)
-    extra = ["features"] if keep_features else []
-    return vectors.select(
-        "user_id", best["j"].cast("int").alias("cluster"), best["d"].cast("double").alias("sq_distance"), *extra
+def _nearest_centroid(centroids: list[list[float]]):
+    """A task-side function mapping an ``n x d`` matrix to the nearest
+    centroid of each row (ties to the lower number) and its squared
+    Euclidean distance, summed over the dimensions in order. It only needs
+    NumPy on the executors."""
+    c = np.asarray(centroids, dtype=float)
+
+    def nearest(x):
+        d = np.zeros((x.shape[0], c.shape[0]))
+        for i in range(c.shape[1]):
+            diff = x[:, i, None] - c[None, :, i]
+            d += diff * diff
+        j = d.argmin(axis=1) if len(x) else np.zeros(0, dtype=np.int64)
+        return j, d[np.arange(len(j)), j]
+
+    return nearest
+
+
+def assign_dense(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
+    """Nearest centroid and squared distance for every user. Each Arrow
+    batch of ``(user_id, features)`` is scored against the k centroids with
+    NumPy; the centroids travel in the task closure."""
+    nearest = _nearest_centroid(centroids)
+    dims = len(centroids[0])
+    id_type = vectors.schema["user_id"].dataType.simpleString()
+
+    def score(batches):
+        for batch in batches:
+            x = np.stack(batch["features"].to_numpy()).astype(float) if len(batch) else np.zeros((0, dims))
+            j, d = nearest(x)
+            yield pd.DataFrame({"user_id": batch["user_id"], "cluster": j.astype("int32"), "sq_distance": d})
+
+    return vectors.select("user_id", "features").mapInPandas(
+        score, f"user_id {id_type}, cluster INT, sq_distance DOUBLE"
     )
 
 
 def dense_means(vectors: DataFrame, centroids: list[list[float]], dims: int) -> dict[int, tuple[int, list[float]]]:
-    """Assign and average in one pass: per-cluster member count and mean
-    vector (k rows to the driver)."""
-    assigned = assign_dense(vectors, centroids, keep_features=True)
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]
-    ).collect()
-    return {r["cluster"]: (r["n"], [float(r[f"m{i}"]) for i in range(dims)]) for r in rows}
+    """Assign and average in one pass: every batch emits per-cluster member
+    counts and vector sums (at most k rows), Spark adds them up, and only the
+    k totals reach the driver."""
+    nearest = _nearest_centroid(centroids)
+    k = len(centroids)
+
+    def partial_sums(batches):
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            x = np.stack(batch["features"].to_numpy()).astype(float)
+            j, _ = nearest(x)
+            n = np.bincount(j, minlength=k)
+            out = {"cluster": np.arange(k, dtype="int32"), "n": n.astype("int64")}
+            for i in range(dims):
+                out[f"s{i}"] = np.bincount(j, weights=x[:, i], minlength=k)
+            part = pd.DataFrame(out)
+            yield part[part["n"] > 0]
+
+    schema = "cluster INT, n BIGINT, " + ", ".join(f"s{i} DOUBLE" for i in range(dims))
+    totals = (
+        vectors.select("features")
+        .mapInPandas(partial_sums, schema)
+        .groupBy("cluster")
+        .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)])
+        .collect()
+    )
+    return {r["cluster"]: (r["n"], [float(r[f"s{i}"]) / r["n"] for i in range(dims)]) for r in totals}
 
 
 @dataclass

@@ -59,3 +59,70 @@ def test_csv_reader_keeps_file_order(spark, tmp_path):
     ids = orders.assign_order_ids(df.select("line_id", "user_id", "product_id")).orderBy("line_id")
     assert [r["order_id"] for r in ids.collect()] == [1, 1, 2, 3]
     assert df.where(F.col("stay_years") == "4+").count() == 1
+
+
+def test_text_folder_reader_numbers_lines_in_file_order(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("x1\nx2\n\nx4\n")
+    (folder / "b.txt").write_text("y1\ny2\n")
+    rows = text_layouts.read_text_lines(spark, str(folder)).orderBy("line_id").collect()
+    assert [(r["file_name"], r["line_no"], r["line"]) for r in rows] == [
+        ("a.txt", 1, "x1"), ("a.txt", 2, "x2"), ("a.txt", 3, ""), ("a.txt", 4, "x4"), ("b.txt", 1, "y1"), ("b.txt", 2, "y2")]
+    assert len({r["line_id"] for r in rows}) == len(rows)
+
+
+def test_line_numbers_span_file_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    (folder / "one.txt").write_text("".join(f"line{i:06d}\n" for i in range(20000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = text_layouts.read_text_lines(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line_no"] for r in rows] == list(range(1, 20001))
+    assert [r["line"] for r in rows] == [f"line{i:06d}" for i in range(20000)]
+
+
+def test_keyed_text_export_and_import_round_trip(spark, tmp_path):
+    baskets = spark.createDataFrame([(1, 10, ["P1", "P2"]), (2, 11, ["P3"]), (1, 12, ["P2"])],
+                                    "user_id long, order_id long, items array<string>")
+    out = str(tmp_path / "baskets")
+    written = text_layouts.export_keyed_text(baskets, out, "baskets")
+    assert sorted(r["line"] for r in written.collect()) == ["1;10;P1,P2", "1;12;P2", "2;11;P3"]
+    rows, bad = text_layouts.import_keyed_text(spark, out, "baskets")
+    assert {(r["user_id"], r["order_id"], tuple(r["items"])) for r in rows.collect()} == {
+        (1, 10, ("P1", "P2")), (2, 11, ("P3",)), (1, 12, ("P2",))}
+    assert bad.count() == 0
+
+    pop = spark.createDataFrame([("P1", 4), ("P2", 0)], "product_id string, popularity long")
+    out = str(tmp_path / "pop")
+    text_layouts.export_keyed_text(pop, out, "popularity")
+    rows, _ = text_layouts.import_keyed_text(spark, out, "popularity")
+    assert {(r["product_id"], r["popularity"]) for r in rows.collect()} == {("P1", 4), ("P2", 0)}
+
+
+def test_keyed_text_import_quarantines_bad_lines(spark, tmp_path):
+    folder = tmp_path / "pop"
+    folder.mkdir()
+    (folder / "part.txt").write_text("P1:4\nnot a line\n\nP2:7\n")
+    rows, bad = text_layouts.import_keyed_text(spark, str(folder), "popularity")
+    assert {(r["product_id"], r["popularity"]) for r in rows.collect()} == {("P1", 4), ("P2", 7)}
+    assert sorted((r["line_no"], r["reason"] == "empty") for r in bad.collect()) == [(2, False), (3, True)]
+
+
+def test_read_purchases_and_distinct_keys(spark, tmp_path):
+    from tillsight.operators import catalog
+
+    # A small invented till export with a repeated product.
+    header = ("User_ID,Product_ID,Gender,Age,Occupation,City_Category,Stay_In_Current_City_Years,"
+              "Marital_Status,Product_Category_1,Product_Category_2,Product_Category_3,Purchase")
+    body = ["1,P1,F,0-17,10,A,2,0,5,,,100", "2,P1,M,55+,0,C,4+,1,5,,,110", "1,P3,F,0-17,10,A,2,0,1,2,14,310"]
+    path = tmp_path / "train.csv"
+    path.write_text("\n".join([header] + body) + "\n")
+    df = logs.read_purchases(spark, str(path))
+    assert sorted(r["product_id"] for r in catalog.distinct_keys(df, "product_id").collect()) == ["P1", "P3"]
+    assert sorted(r["user_id"] for r in catalog.distinct_keys(df, "user_id").collect()) == [1, 2]

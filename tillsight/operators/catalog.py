@@ -44,6 +44,12 @@ def product_popularity(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
+def distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """The domain of ``col`` (categories, users or products): one row per
+    distinct value, de-duplicated map-side before the shuffle."""
+    return df.select(col).distinct()
+
+
 def distinct_categories(lines: DataFrame) -> DataFrame:
     """Categories found in any slot, with the number of lines carrying each
     (a line counts once per category)."""

@@ -145,6 +145,13 @@ def read_purchase_csv(spark: SparkSession, path: str, with_sequence: bool = True
     return df
 
 
+def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """The purchase table from a headered till CSV export: typed columns,
+    empty categories as null, and ``line_id`` in file order (see
+    :func:`read_purchase_csv`)."""
+    return read_purchase_csv(spark, path, with_sequence=True)
+
+
 def distinct_lines(df: DataFrame, *cols: str) -> DataFrame:
     """One row per ``line_id`` with the given columns.
 

@@ -126,3 +126,21 @@ def test_read_purchases_and_distinct_keys(spark, tmp_path):
     df = logs.read_purchases(spark, str(path))
     assert sorted(r["product_id"] for r in catalog.distinct_keys(df, "product_id").collect()) == ["P1", "P3"]
     assert sorted(r["user_id"] for r in catalog.distinct_keys(df, "user_id").collect()) == [1, 2]
+
+
+def test_sorted_text_export_part_files_keep_order(spark, tmp_path):
+    from pathlib import Path
+
+    from tillsight.plans.output import write_text
+
+    df = spark.range(5000).select((F.lit(4999) - F.col("id")).alias("n")).repartition(7)
+    out = tmp_path / "sorted"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_text(df.orderBy("n").select(F.format_string("%05d", "n").alias("line")), str(out))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(Path(out).glob("part-*"))
+    assert len(parts) > 1
+    lines = [x for p in parts for x in p.read_text().splitlines()]
+    assert lines == [f"{i:05d}" for i in range(5000)]

@@ -141,7 +141,6 @@ def signature_rules_report(spark: SparkSession, data_dir: str, out_dir: str | No
             mining.signature_set_line(F.col("items"), F.col("freq")).alias("line")
         ),
         f"{out}/frequent_signature_sets_text",
-        single_file=True,
     )
     scored = mining.with_antecedent_freq(
         mining.rule_interest(rules, sets, n).where(F.col("interest") > min_interest), sets
@@ -158,17 +157,16 @@ def signature_rules_report(spark: SparkSession, data_dir: str, out_dir: str | No
             ).alias("line")
         ),
         f"{out}/high_interest_rules_text",
-        single_file=True,
     )
     return result
 
 
 def export_signature_itemsets_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    min_support: float = 0.01) -> DataFrame:
-    """Write frequent signature sets as one text file, most frequent first:
+    """Write frequent signature sets as text lines, most frequent first:
     '[5, 8];[1]:120'. Returns the sets with their lines."""
     out = run_dir(spark, "signature_itemsets_text", out_dir)
     sets = write_table(frequent_signature_sets(spark, data_dir, min_support), f"{out}/sets")
     lines = sets.select("items", "freq", mining.signature_set_line(F.col("items"), F.col("freq")).alias("line"))
-    write_text(lines.orderBy(F.col("freq").desc(), F.col("items")), f"{out}/text", single_file=True)
+    write_text(lines.orderBy(F.col("freq").desc(), F.col("items")), f"{out}/text")
     return lines.select("items", "line")

@@ -21,13 +21,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def write_text(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:
-    """Write one text line per row. ``single_file`` keeps the row order of
-    ``df`` in one file (coalescing a sorted frame keeps its order)."""
-    out = df.select(column)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+def write_text(df: DataFrame, path: str, column: str = "line") -> None:
+    """Write one text line per row. A frame sorted with ``orderBy`` is
+    range-partitioned, so its part files, read in name order, hold the rows
+    in sorted order; every task writes its own range and no task sees the
+    whole table."""
+    df.select(column).write.mode("overwrite").text(path)
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

@@ -49,11 +49,11 @@ def import_popularity_lines(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def export_ranked_catalog_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the ranked catalogue as one text file of ``signature;p,p`` lines
+    """Write the ranked catalogue as text files of ``signature;p,p`` lines
     and return the lines read back from it."""
     out = run_dir(spark, "ranked_catalog_text", out_dir)
     ranked = catalog.rank_signature_products(inputs.signatures(spark, data_dir), inputs.popularity(spark, data_dir))
     lines = text_layouts.ranked_catalog_lines(ranked)
-    write_text(lines.orderBy("signature"), f"{out}/text", single_file=True)
+    write_text(lines.orderBy("signature"), f"{out}/text")
     back = text_layouts.read_ranked_catalog_lines(spark.read.text(f"{out}/text"))
     return back.select("signature", F.concat(F.col("signature"), F.lit(";"), F.array_join("products", ",")).alias("line"))

@@ -4,6 +4,8 @@ from itertools import combinations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tillsight.operators import mining
 
 TOY_A = ["ab", "bcd", "acde", "ade", "abc", "abcd", "a", "abc", "abd", "bce"]
@@ -104,3 +106,22 @@ def test_signature_set_line_format(spark):
                                   __import__("pyspark.sql.functions", fromlist=["col"]).col("freq")).alias("l")
     ).first()
     assert row["l"] == "[1];[5, 8]:120"
+
+
+def test_long_baskets_paired_in_chunks_match_brute_force(spark):
+    import itertools
+    import random
+
+    rnd = random.Random(7)
+    items = [f"P{i:02d}" for i in range(12)]
+    baskets = [sorted(rnd.sample(items, rnd.randint(2, 12))) for _ in range(40)] + [items, items]
+    weighted = spark.createDataFrame(
+        [(b, 1) for b in baskets], "items array<string>, w bigint"
+    ).groupBy("items").agg(F.sum("w").alias("w"))
+    want = {}
+    for b in baskets:
+        for a, c in itertools.combinations(b, 2):
+            want[(a, c)] = want.get((a, c), 0) + 1
+    for chunk in (1, 2, 5, 11, 256):
+        got = {(r["item_a"], r["item_b"]): r["n_baskets"] for r in mining.basket_pair_counts(weighted, chunk).collect()}
+        assert got == want, chunk

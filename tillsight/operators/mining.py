@@ -62,38 +62,65 @@ def candidate_pairs(items: DataFrame) -> DataFrame:
     return partners.join(right, "j").select("item_a", "item_b")
 
 
-def _pairs_of(items_col: str) -> F.Column:
-    """All unordered pairs of a sorted, distinct array as structs."""
+# First items of a pair handled per row: a basket longer than this has its
+# pairs emitted by several rows, spread over tasks.
+PAIR_CHUNK = 256
+
+
+def _pairs_of(items: F.Column, chunk: F.Column, chunk_size: int) -> F.Column:
+    """Unordered pairs ``(items[i], items[j])``, ``i < j``, of a sorted,
+    distinct array for the first positions ``i`` in chunk ``chunk``
+    (``chunk_size`` positions each), as structs."""
+    n = F.size(items)
+    start = chunk * F.lit(chunk_size)
+    stop = F.least(start + F.lit(chunk_size), n - F.lit(1)) - F.lit(1)
     return F.flatten(
         F.transform(
-            F.col(items_col),
-            lambda x, i: F.transform(
-                F.slice(F.col(items_col), i + 2, F.greatest(F.size(F.col(items_col)) - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("item_a"), y.alias("item_b")),
+            F.sequence(start, stop),
+            lambda i: F.transform(
+                F.slice(items, i + 2, n - i - 1),
+                lambda y: F.struct(F.element_at(items, i + 1).alias("item_a"), y.alias("item_b")),
             ),
         )
     )
 
 
-def frequent_pairs(basket_items: DataFrame, frequent: DataFrame, pair_threshold: int = 40) -> DataFrame:
+def basket_pair_counts(weighted: DataFrame, chunk_size: int = PAIR_CHUNK) -> DataFrame:
+    """``(item_a, item_b, n_baskets)`` from weighted baskets ``(items, w)``
+    (sorted, distinct items of two or more).
+
+    A basket gives ``s(s-1)/2`` pairs. Baskets of up to ``chunk_size + 1``
+    items emit theirs in place; a longer basket is cut into chunks of first
+    positions, and the chunks are shuffled apart so that one long basket is
+    paired by many tasks. Counts are summed with map-side combining.
+    """
+    size = F.size("items")
+    short = weighted.where(size <= F.lit(chunk_size + 1)).select("items", "w", F.lit(0).alias("chunk"))
+    chunks = F.sequence(F.lit(0), F.ceil((size - F.lit(1)) / F.lit(chunk_size)).cast("int") - F.lit(1))
+    long = (
+        weighted.where(size > F.lit(chunk_size + 1))
+        .select("items", "w", F.explode(chunks).alias("chunk"))
+        .repartition("items", "chunk")
+    )
+    pairs = short.unionByName(long).select(F.inline(_pairs_of(F.col("items"), F.col("chunk"), chunk_size)), "w")
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("w").alias("n_baskets"))
+
+
+def frequent_pairs(basket_items: DataFrame, frequent: DataFrame, pair_threshold: int = 40,
+                   chunk_size: int = PAIR_CHUNK) -> DataFrame:
     """Pairs of frequent items found together in more than ``pair_threshold``
     baskets.
 
     Baskets are first cut to their frequent items (a semi join) and identical
     cut baskets are counted once with a weight, so a repeated large basket is
-    paired once. Pair counts are then summed with map-side combining.
+    paired once; long baskets are paired in chunks (:func:`basket_pair_counts`).
     """
     kept = basket_items.select("order_id", "product_id").distinct().join(
         frequent.select(F.col("item").alias("product_id")).distinct(), "product_id", "left_semi"
     )
     cut = kept.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
     weighted = cut.where(F.size("items") >= 2).groupBy("items").agg(F.count(F.lit(1)).alias("w"))
-    pairs = weighted.select(F.inline(_pairs_of("items")), "w")
-    return (
-        pairs.groupBy("item_a", "item_b")
-        .agg(F.sum("w").alias("n_baskets"))
-        .where(F.col("n_baskets") > pair_threshold)
-    )
+    return basket_pair_counts(weighted, chunk_size).where(F.col("n_baskets") > pair_threshold)
 
 
 def item_basket_counts(basket_items: DataFrame) -> DataFrame:

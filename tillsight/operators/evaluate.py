@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.summaries import side_by_side
+
 
 def _hit_flags(baskets: DataFrame, matched_orders: DataFrame) -> DataFrame:
     return baskets.select("user_id", "order_id").join(
@@ -58,4 +60,4 @@ def evaluation_row(hits: DataFrame, recs: DataFrame) -> DataFrame:
     """``(n_users, n_hits, n_baskets, hit_rate)``: users given a list, and
     the hit summary."""
     users = recs.agg(F.count_distinct("user_id").alias("n_users"))
-    return users.join(hit_summary(hits), how="inner").select("n_users", "n_hits", "n_baskets", "hit_rate")
+    return side_by_side(users, hit_summary(hits)).select("n_users", "n_hits", "n_baskets", "hit_rate")

@@ -199,7 +199,8 @@ def user_product_vectors(lines: DataFrame) -> DataFrame:
     """Sparse binary incidence: per user, the ascending indices of the
     products bought at least once, and the domain size."""
     idx = product_index(lines)
-    size = idx.agg(F.count(F.lit(1)).cast("int").alias("size"))
+    # The domain size is one number; it travels as a literal.
+    size = idx.count()
     pairs = lines.select("user_id", "product_id").distinct().join(idx, "product_id")
     per_user = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("index")).alias("indices"))
-    return per_user.join(F.broadcast(size), how="left").select("user_id", "size", "indices")
+    return per_user.select("user_id", F.lit(size).cast("int").alias("size"), "indices")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.summaries import side_by_side
+
 _SPLIT_RESOLUTION = 1_000_000
 
 
@@ -48,5 +50,4 @@ def split_summary(test: DataFrame, train: DataFrame) -> DataFrame:
     p = products.agg(
         F.count(F.lit(1)).alias("test_products"), F.count_if(F.col("_seen").isNull()).alias("unseen_products")
     )
-    # Two single-row aggregates side by side.
-    return u.join(p, how="inner").select("test_users", "test_products", "unseen_users", "unseen_products")
+    return side_by_side(u, p).select("test_users", "test_products", "unseen_users", "unseen_products")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import splits
+from tillsight.operators.summaries import side_by_side
 from tillsight.plans import inputs
 from tillsight.sources import logs
 
@@ -50,6 +51,5 @@ def cold_start_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count(F.lit(1)).alias("unseen_products"),
         F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("unseen_product_lines"),
     )
-    # Four single-row aggregates placed side by side.
-    row = t.join(h, how="inner").join(u, how="inner").join(p, how="inner")
+    row = side_by_side(t, h, u, p)
     return write_table(row, f"{out}/report")

@@ -45,13 +45,16 @@ def test_category_kmeans_matches_numpy(spark, sf001):
     seed_ids = seeds_of(ids, k, 1992)
     start = np.array([x[ids.index(u)] for u in seed_ids])
     want_a, want_d, want_c = lloyd(x, start)
-    res = segments.kmeans_dense(vectors, k, 1992, track_cost=True)
+    res = segments.kmeans_dense(vectors, k, 1992)
     got = {r["user_id"]: (r["cluster"], r["sq_distance"]) for r in res.assignment.collect()}
     assert [got[u][0] for u in ids] == list(want_a)
     assert np.allclose([got[u][1] for u in ids], want_d)
     assert np.allclose(np.array(res.centroids), want_c)
-    # Total squared distance never rises between rounds.
+    # Total squared distance never rises between rounds, and the last round's
+    # cost is that of the reported assignment.
+    assert len(res.costs) == res.rounds
     assert all(b <= a + 1e-9 for a, b in zip(res.costs, res.costs[1:]))
+    assert np.isclose(res.costs[-1], want_d.sum())
 
 
 def test_sparse_product_kmeans_matches_dense_numpy(spark, sf001):
@@ -85,3 +88,11 @@ def test_centroid_mix_ranks(spark):
     got = {(r["cluster"], r["category"]): (r["pct"], r["rank"]) for r in segments.centroid_category_mix(cents).collect()}
     assert got[(0, 2)] == (75.0, 1) and got[(0, 1)] == (25.0, 2) and got[(0, 3)] == (0.0, 3)
     assert got[(1, 1)] == (None, 1)
+
+
+def test_cost_trace_never_rises(spark, sf001):
+    rows = segment_plans.kmeans_cost_trace(spark, sf001, k=5).orderBy("round").collect()
+    costs = [r["total_sq_distance"] for r in rows]
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
+    assert all(r["moved"] for r in rows[:-1])

@@ -82,10 +82,14 @@ def assign_dense(vectors: DataFrame, centroids: list[list[float]]) -> DataFrame:
     )
 
 
-def dense_means(vectors: DataFrame, centroids: list[list[float]], dims: int) -> dict[int, tuple[int, list[float]]]:
+def dense_means(
+    vectors: DataFrame, centroids: list[list[float]], dims: int
+) -> dict[int, tuple[int, list[float], float]]:
     """Assign and average in one pass: every batch emits per-cluster member
-    counts and vector sums (at most k rows), Spark adds them up, and only the
-    k totals reach the driver."""
+    counts, vector sums and squared distances (at most k rows), Spark adds
+    them up, and only the k totals reach the driver. Returns ``cluster ->
+    (members, mean vector, total squared distance)`` for non-empty
+    clusters."""
     nearest = _nearest_centroid(centroids)
     k = len(centroids)
 
@@ -94,23 +98,27 @@ def dense_means(vectors: DataFrame, centroids: list[list[float]], dims: int) ->
             if len(batch) == 0:
                 continue
             x = np.stack(batch["features"].to_numpy()).astype(float)
-            j, _ = nearest(x)
+            j, d = nearest(x)
             n = np.bincount(j, minlength=k)
-            out = {"cluster": np.arange(k, dtype="int32"), "n": n.astype("int64")}
+            out = {"cluster": np.arange(k, dtype="int32"), "n": n.astype("int64"),
+                   "cost": np.bincount(j, weights=d, minlength=k)}
             for i in range(dims):
                 out[f"s{i}"] = np.bincount(j, weights=x[:, i], minlength=k)
             part = pd.DataFrame(out)
             yield part[part["n"] > 0]
 
-    schema = "cluster INT, n BIGINT, " + ", ".join(f"s{i} DOUBLE" for i in range(dims))
+    schema = "cluster INT, n BIGINT, cost DOUBLE, " + ", ".join(f"s{i} DOUBLE" for i in range(dims))
     totals = (
         vectors.select("features")
         .mapInPandas(partial_sums, schema)
         .groupBy("cluster")
-        .agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)])
+        .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)])
         .collect()
     )
-    return {r["cluster"]: (r["n"], [float(r[f"s{i}"]) / r["n"] for i in range(dims)]) for r in totals}
+    return {
+        r["cluster"]: (r["n"], [float(r[f"s{i}"]) / r["n"] for i in range(dims)], float(r["cost"]))
+        for r in totals
+    }
 
 
 @dataclass
@@ -123,13 +131,14 @@ class DenseResult:
     costs: list[float]
 
 
-def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: int = 100,
-                 track_cost: bool = False) -> DenseResult:
+def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: int = 100) -> DenseResult:
     """Lloyd's k-means on ``(user_id, features)`` from seeded users.
 
     The vectors are checkpointed once; each round is one aggregation job.
     Returns the last round's assignment with distances to the centroids it
-    used.
+    used, and per round the total squared distance of the users to their
+    nearest centroid at the start of the round (``costs``), from the same
+    pass.
     """
     # Checkpointed for recovery, and kept in memory (spilling to disk) while
     # the rounds re-read it.
@@ -140,9 +149,8 @@ def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: in
     costs: list[float] = []
     rounds, converged, sizes = 0, False, {}
     for rounds in range(1, max_iter + 1):
-        if track_cost:
-            costs.append(float(assign_dense(vectors, centroids).agg(F.sum("sq_distance")).first()[0] or 0.0))
         means = dense_means(vectors, centroids, dims)
+        costs.append(sum(m[2] for m in means.values()))
         sizes = {j: means[j][0] if j in means else 0 for j in range(len(centroids))}
         moved = [means[j][1] if j in means else centroids[j] for j in range(len(centroids))]
         if moved == centroids:

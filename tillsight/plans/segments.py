@@ -45,6 +45,19 @@ def run_category_kmeans(spark: SparkSession, data_dir: str, k: int = 20, seed: i
     return segments.kmeans_dense(category_vectors(spark, data_dir), k, seed, max_iter)
 
 
+def kmeans_cost_trace(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1992) -> DataFrame:
+    """Category k-means, one row per round: the total squared distance of
+    the users to their nearest centroid at the start of the round, and
+    whether the centroids moved in that round. Lloyd's rounds never raise the
+    total, so a rise flags a broken assignment or update step."""
+    res = run_category_kmeans(spark, data_dir, k, seed)
+    rows = [
+        (i + 1, float(c), not (res.converged and i + 1 == res.rounds))
+        for i, c in enumerate(res.costs)
+    ]
+    return spark.createDataFrame(rows, "round INT, total_sq_distance DOUBLE, moved BOOLEAN")
+
+
 def segment_by_category(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1992) -> DataFrame:
     """Final cluster and squared distance per user, category k-means."""
     return run_category_kmeans(spark, data_dir, k, seed).assignment

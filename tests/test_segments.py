@@ -96,3 +96,17 @@ def test_cost_trace_never_rises(spark, sf001):
     assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
     assert all(r["moved"] for r in rows[:-1])
+
+
+def test_sparse_broadcast_and_join_rounds_agree(spark, sf001):
+    items = inputs.train_lines(spark, sf001, "user_id", "product_id").select("user_id", "product_id").distinct()
+    small = segments.kmeans_sparse(items, 4, 191)
+    joined = segments.kmeans_sparse(items, 4, 191, max_matrix_bytes=0)
+    a = {r["user_id"]: (r["cluster"], r["sq_distance"]) for r in small.assignment.collect()}
+    b = {r["user_id"]: (r["cluster"], r["sq_distance"]) for r in joined.assignment.collect()}
+    assert a.keys() == b.keys() and all(a[u][0] == b[u][0] for u in a)
+    assert np.allclose([a[u][1] for u in a], [b[u][1] for u in a], atol=1e-9)
+    assert (small.rounds, small.converged) == (joined.rounds, joined.converged)
+    ea = {(r["cluster"], r["product_id"]): r["value"] for r in small.entries.collect()}
+    eb = {(r["cluster"], r["product_id"]): r["value"] for r in joined.entries.collect()}
+    assert ea.keys() == eb.keys() and all(np.isclose(ea[x], eb[x]) for x in ea)

@@ -12,9 +12,11 @@ per-cluster counts and sums before the shuffle, so a round is one pass over
 the user vectors, at most k rows per batch cross the network, and only the
 k new centroids reach the driver.
 
-Sparse product vectors: users are never densified. Centroids are a long
-table ``(cluster, product_id, value)`` and the distance is
-``|x| - 2 * sum(c[p] for p in x) + |c|^2``, an equi-join on product.
+Sparse product vectors: users are never densified; the distance is
+``|x| - 2 * sum(c[p] for p in x) + |c|^2``. When the k x products centroid
+matrix is small enough it is broadcast and each round is one pass over
+per-user product lists; otherwise centroids are a long table
+``(cluster, product_id, value)`` joined on product.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillsight.functions.columns import md5_rank_key
+from tillsight.operators.indexing import ordered_index
 from tillsight.workspace import cut_lineage
 
 
@@ -268,12 +271,148 @@ class SparseResult:
     converged: bool
 
 
-def kmeans_sparse(user_items: DataFrame, k: int = 20, seed: int = 191, max_iter: int = 100) -> SparseResult:
+# Largest k x products centroid matrix (8-byte entries) shipped to the
+# executors as a broadcast; above it the join-based rounds run instead.
+MAX_CENTROID_MATRIX_BYTES = 256 * 1024 * 1024
+
+
+def kmeans_sparse(user_items: DataFrame, k: int = 20, seed: int = 191, max_iter: int = 100,
+                  max_matrix_bytes: int = MAX_CENTROID_MATRIX_BYTES) -> SparseResult:
     """Lloyd's k-means on binary user-by-product incidence, kept sparse.
 
-    ``user_items`` holds distinct ``(user_id, product_id)``. Centroid entries
-    are checkpointed each round so the plan does not grow.
+    ``user_items`` holds distinct ``(user_id, product_id)``. When the k x
+    products centroid matrix fits ``max_matrix_bytes`` it is broadcast and
+    each round is one pass over per-user product lists
+    (:func:`kmeans_sparse_broadcast`); otherwise centroids stay a long table
+    joined on product (:func:`kmeans_sparse_join`).
+    """
+    items = cut_lineage(user_items.select("user_id", "product_id").distinct())
+    index = cut_lineage(ordered_index(items.select("product_id").distinct(), "product_id", "index"))
+    n_products = index.count()
+    if k * n_products * 8 <= max_matrix_bytes:
+        return kmeans_sparse_broadcast(items, index, n_products, k, seed, max_iter)
+    return kmeans_sparse_join(items, k, seed, max_iter)
+
+
+def _sparse_nearest(bc_centroids, csq):
+    """A task-side function scoring users given as product-index arrays
+    against the broadcast ``k x P`` centroid matrix: ``|x| - 2 x.c + |c|^2``
+    per cluster, nearest first by distance then number. Returns the cluster
+    and squared distance per user, with the flattened indices and their
+    owners. It only needs NumPy on the executors."""
+
+    def nearest(lists):
+        c = bc_centroids.value
+        n = len(lists)
+        lengths = np.fromiter((len(a) for a in lists), dtype=np.int64, count=n)
+        idx = np.concatenate(lists).astype(np.int64) if n else np.zeros(0, dtype=np.int64)
+        owner = np.repeat(np.arange(n), lengths)
+        d = np.empty((n, c.shape[0]))
+        for j in range(c.shape[0]):
+            dot = np.bincount(owner, weights=c[j, idx], minlength=n)
+            d[:, j] = lengths - 2.0 * dot + csq[j]
+        j = d.argmin(axis=1) if n else np.zeros(0, dtype=np.int64)
+        return j, np.maximum(d[np.arange(n), j], 0.0), idx, owner
+
+    return nearest
+
+
+def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int, k: int = 20, seed: int = 191,
+                            max_iter: int = 100) -> SparseResult:
+    """Sparse k-means with the centroid matrix broadcast.
+
+    Users are ``(user_id, indices)`` lists of product positions, built and
+    checkpointed once. Each round every Arrow batch scores its users with
+    NumPy and emits sparse partial counts ``(cluster, product, n)`` plus the
+    cluster sizes; Spark sums them, and the at most ``k x P`` totals (the
+    size the broadcast already allows) become the next centroids.
     """
+    spark = items.sparkSession
+    sc = spark.sparkContext
+    vectors = cut_lineage(
+        items.join(index, "product_id").groupBy("user_id").agg(F.sort_array(F.collect_list("index")).alias("indices"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    seeds = seed_users(vectors, k, seed).orderBy("cluster").collect()
+    k = len(seeds)
+    cents = np.zeros((k, n_products))
+    for r in seeds:
+        cents[r["cluster"], list(r["indices"])] = 1.0
+    p = n_products
+    id_type = vectors.schema["user_id"].dataType.simpleString()
+
+    def round_counts(centroids):
+        bc = sc.broadcast(centroids)
+        nearest = _sparse_nearest(bc, (centroids * centroids).sum(axis=1))
+
+        def partial_counts(batches):
+            for batch in batches:
+                if len(batch) == 0:
+                    continue
+                j, _, idx, owner = nearest(batch["indices"].to_numpy())
+                keys, counts = np.unique(j[owner] * p + idx, return_counts=True)
+                sizes = np.bincount(j, minlength=len(centroids))
+                used = np.nonzero(sizes)[0]
+                yield pd.DataFrame({
+                    "cluster": np.concatenate([keys // p, used]).astype("int32"),
+                    "product": np.concatenate([keys % p, np.full(len(used), -1)]).astype("int32"),
+                    "n": np.concatenate([counts, sizes[used]]).astype("int64"),
+                })
+
+        totals = (
+            vectors.select("indices")
+            .mapInPandas(partial_counts, "cluster INT, product INT, n BIGINT")
+            .groupBy("cluster", "product")
+            .agg(F.sum("n").alias("n"))
+            .toArrow()
+        )
+        bc.unpersist()
+        return (totals.column("cluster").to_numpy(), totals.column("product").to_numpy(),
+                totals.column("n").to_numpy())
+
+    rounds, converged = 0, False
+    for rounds in range(1, max_iter + 1):
+        cl, prod, n = round_counts(cents)
+        is_size = prod < 0
+        sizes = np.zeros(k, dtype=np.int64)
+        sizes[cl[is_size]] = n[is_size]
+        moved = cents.copy()
+        moved[sizes > 0] = 0.0
+        m = ~is_size
+        moved[cl[m], prod[m]] = n[m] / sizes[cl[m]]
+        if np.array_equal(moved, cents):
+            converged = True
+            break
+        if rounds == max_iter:
+            break
+        cents = moved
+
+    bc = sc.broadcast(cents)
+    nearest = _sparse_nearest(bc, (cents * cents).sum(axis=1))
+
+    def score(batches):
+        for batch in batches:
+            j, d, _, _ = nearest(batch["indices"].to_numpy()) if len(batch) else (np.zeros(0), np.zeros(0), None, None)
+            yield pd.DataFrame({"user_id": batch["user_id"], "cluster": j.astype("int32"), "sq_distance": d})
+
+    assignment = cut_lineage(
+        vectors.select("user_id", "indices").mapInPandas(score, f"user_id {id_type}, cluster INT, sq_distance DOUBLE")
+    )
+    vectors.unpersist()
+    bc.unpersist()
+    jj, pp = np.nonzero(cents)
+    nonzero = spark.createDataFrame(
+        pd.DataFrame({"cluster": jj.astype("int32"), "index": pp.astype("int32"), "value": cents[jj, pp]}),
+        "cluster INT, index INT, value DOUBLE",
+    )
+    entries = nonzero.join(index, "index").select("cluster", "product_id", "value")
+    return SparseResult(assignment, entries, rounds, converged)
+
+
+def kmeans_sparse_join(user_items: DataFrame, k: int = 20, seed: int = 191, max_iter: int = 100) -> SparseResult:
+    """Sparse k-means with centroids as a long table ``(cluster, product_id,
+    value)``: dots come from an equi-join on product, and entries are
+    checkpointed each round so the plan does not grow. For catalogues whose
+    centroid matrix is too large to broadcast."""
     user_items = cut_lineage(user_items.select("user_id", "product_id").distinct())
     norms = cut_lineage(user_items.groupBy("user_id").agg(F.count(F.lit(1)).alias("norm")))
     seeds = seed_users(norms.select("user_id"), k, seed)
@@ -325,4 +464,6 @@ __all__ = [
     "profile_grid",
     "centroid_category_mix",
     "kmeans_sparse",
+    "kmeans_sparse_broadcast",
+    "kmeans_sparse_join",
 ]

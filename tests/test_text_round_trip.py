@@ -144,3 +144,23 @@ def test_sorted_text_export_part_files_keep_order(spark, tmp_path):
     assert len(parts) > 1
     lines = [x for p in parts for x in p.read_text().splitlines()]
     assert lines == [f"{i:05d}" for i in range(5000)]
+
+
+def test_positions_without_broadcast_match(spark, tmp_path):
+    from tillsight.sources import positions
+
+    folder = tmp_path / "many"
+    folder.mkdir()
+    for name in ("a.txt", "b.txt"):
+        (folder / name).write_text("".join(f"{name}-{i:05d}\n" for i in range(6000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        raw = spark.read.text(str(folder)).select(*positions.position_columns(), F.col("value").alias("line"))
+        got = {}
+        for limit in (0, positions.MAX_BROADCAST_SPLITS):
+            rows = positions.with_file_positions(raw, max_broadcast_splits=limit).orderBy("_position").collect()
+            got[limit] = [(r["line"], r["_line_no"]) for r in rows]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(f"{n}-{i:05d}", i + 1) for n in ("a.txt", "b.txt") for i in range(6000)]
+    assert got[0] == want and got[positions.MAX_BROADCAST_SPLITS] == want

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.sources.positions import position_columns, with_file_positions
+
 DEMOGRAPHICS = (
     "gender",
     "age",
@@ -113,35 +115,14 @@ def read_purchase_csv(spark: SparkSession, path: str, with_sequence: bool = True
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     present = set(raw.columns)
-    cols = []
-    if with_sequence:
-        # File order is (file, block start, row inside the block). The row
-        # counter of monotonically_increasing_id rises inside each block, and
-        # the position is taken at the scan, before any shuffle.
-        cols += [
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("_row"),
-        ]
+    # File order is taken at the scan, before any shuffle.
+    cols = position_columns() if with_sequence else []
     for src, (name, dtype) in CSV_COLUMNS.items():
         if src in present:
             cols.append(F.expr(f"try_cast(nullif(`{src}`, '') AS {dtype.simpleString()})").alias(name))
     df = raw.select(*cols)
     if with_sequence:
-        from pyspark.sql import Window
-
-        # One row per file split: bounded by the number of splits, so the
-        # ordered numbering and the broadcast are small.
-        blocks = (
-            df.select("_file", "_block")
-            .distinct()
-            .withColumn("_rank", F.row_number().over(Window.orderBy("_file", "_block")))
-        )
-        df = (
-            df.join(F.broadcast(blocks), ["_file", "_block"])
-            .withColumn("line_id", (F.col("_rank").cast("bigint") * F.lit(1 << 33) + F.col("_row")))
-            .drop("_file", "_block", "_row", "_rank")
-        )
+        df = with_file_positions(df).withColumnRenamed("_position", "line_id").drop("_line_no")
     return df
 
 

@@ -79,3 +79,16 @@ def test_plan_has_no_python_and_no_single_partition_window_on_lines(spark):
     plan = orders.assign_order_ids(df, rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_line_delivered_very_many_times_is_collapsed_before_bucketing(spark):
+    rows = invented_log(300)
+    # One line re-delivered as many times as the rest of the log.
+    rows += [rows[10]] * 600
+    df = spark.createDataFrame(rows, "line_id long, user_id long, product_id string").repartition(4)
+    _, _, heavy = orders._with_position_bucket(df, "line_id", 50)
+    assert heavy
+    got = {r["line_id"]: r["order_id"] for r in orders.assign_order_ids(df, rows_per_bucket=50).collect()}
+    assert got == python_orders(rows)
+    plain = spark.createDataFrame(invented_log(300), "line_id long, user_id long, product_id string")
+    assert not orders._with_position_bucket(plain, "line_id", 50)[2]

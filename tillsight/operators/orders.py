@@ -16,6 +16,8 @@ single task. Instead the log is cut into position buckets:
    and added back.
 
 Hot users or products do not matter here: partitioning is by position only.
+A line delivered very many times shows up as a repeated quantile; then copies
+are collapsed before bucketing, so no bucket holds more than its share.
 """
 
 from __future__ import annotations
@@ -26,27 +28,33 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.workspace import cut_lineage
+
 # Lines per position bucket. Each bucket is sorted inside one task, so this
 # keeps each per-task sort to tens of MB of narrow rows.
 DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 200_000
 
 
-def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int, bool]:
+    """``df`` with ``_bucket``, the bucket count, and whether one ``seq``
+    value spans more than a bucket's share of the rows (a repeated quantile:
+    a line delivered very many times)."""
     n = df.select(seq).count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0).cast("int")), 1
+        return df.withColumn("_bucket", F.lit(0).cast("int")), 1, False
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(seq, probs, 1.0 / (4 * buckets))
-    splits = sorted({float(b) for b in bounds if b is not None})
+    bounds = [b for b in df.approxQuantile(seq, probs, 1.0 / (4 * buckets)) if b is not None]
+    heavy = len(set(bounds)) < len(bounds)
+    splits = sorted({float(b) for b in bounds})
     splits = [-math.inf] + splits + [math.inf]
     tmp = "_seq_double"
     bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol="_bucket_d")
     # double is monotone in BIGINT, so equal or ordered ids keep their order
     # across buckets even where precision is lost.
     out = bucketizer.transform(df.withColumn(tmp, F.col(seq).cast("double")))
-    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop(tmp, "_bucket_d"), len(splits) - 1
+    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop(tmp, "_bucket_d"), len(splits) - 1, heavy
 
 
 def assign_order_ids(
@@ -62,7 +70,13 @@ def assign_order_ids(
     one copy of each is kept. The result does not depend on how the input is
     split into files or partitions.
     """
-    b, n_buckets = _with_position_bucket(lines, seq, rows_per_bucket)
+    b, n_buckets, heavy = _with_position_bucket(lines, seq, rows_per_bucket)
+    if heavy:
+        # Copies sort next to their original, so all copies of a line share a
+        # bucket; one line delivered very many times would fill one task.
+        # Collapse copies first (each map task keeps one per line before the
+        # shuffle) and bucket the distinct lines.
+        b, n_buckets, _ = _with_position_bucket(cut_lineage(lines.distinct()), seq, rows_per_bucket)
     w = Window.partitionBy("_bucket").orderBy(seq)
     prev_key = F.lag(key).over(w)
     prev_seq = F.lag(seq).over(w)

@@ -68,6 +68,6 @@ def test_ranked_catalog_text_round_trip(spark, tmp_path):
     pop = spark.createDataFrame([("P1", 3), ("P2", 9), ("P3", 1)], "product_id string, popularity long")
     lines = text_layouts.ranked_catalog_lines(catalog.rank_signature_products(sigs, pop))
     path = str(tmp_path / "catalog")
-    write_text(lines.orderBy("signature"), path, single_file=True)
+    write_text(lines.orderBy("signature"), path)
     back = text_layouts.read_ranked_catalog_lines(spark.read.text(path))
     assert {r["signature"]: r["products"] for r in back.collect()} == {"5": ["P2", "P1"], "5,8": ["P3"]}

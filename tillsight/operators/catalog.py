@@ -44,6 +44,21 @@ def product_popularity(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
+def product_repeat_rate(basket_items: DataFrame) -> DataFrame:
+    """Per product: buyers (users with a basket holding it), repeat buyers
+    (users with it in two or more baskets) and their ratio.
+
+    ``basket_items`` is the long form of baskets, distinct ``(user_id,
+    order_id, product_id)``. Both aggregations combine map-side, so a hot
+    product or a heavy user costs one partial row per task and key.
+    """
+    per_user = basket_items.groupBy("product_id", "user_id").agg(F.count(F.lit(1)).alias("_baskets"))
+    return per_user.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_buyers"),
+        F.count_if(F.col("_baskets") >= 2).alias("n_repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("n_repeat_buyers") / F.col("n_buyers"))
+
+
 def distinct_keys(df: DataFrame, col: str) -> DataFrame:
     """The domain of ``col`` (categories, users or products): one row per
     distinct value, de-duplicated map-side before the shuffle."""

@@ -15,6 +15,15 @@ def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.popularity(spark, data_dir)
 
 
+def product_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each product's buyers who buy it again in another basket.
+    The recommenders do not exclude products a user already has; this shows
+    per product how often buying again actually happens."""
+    return catalog.product_repeat_rate(inputs.train_basket_items(spark, data_dir)).select(
+        "product_id", "n_buyers", "n_repeat_buyers", "repeat_rate"
+    )
+
+
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories present in any slot, with lines carrying each."""
     return catalog.distinct_categories(inputs.train_lines(spark, data_dir, *_SLOTS))

@@ -34,6 +34,8 @@ from tillsight.workspace import cut_lineage
 # keeps each per-task sort to tens of MB of narrow rows.
 DEFAULT_ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 200_000
+# Below this many lines a bucket is not worth its own task.
+MIN_ROWS_PER_BUCKET = 10_000
 
 
 def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> tuple[DataFrame, int, bool]:
@@ -41,7 +43,12 @@ def _with_position_bucket(df: DataFrame, seq: str, rows_per_bucket: int) -> tupl
     value spans more than a bucket's share of the rows (a repeated quantile:
     a line delivered very many times)."""
     n = df.select(seq).count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    # At least one bucket per core of the session while buckets keep a
+    # worthwhile size, so every core sorts a share of the log.
+    cores = math.ceil(n / MIN_ROWS_PER_BUCKET) if n > 0 else 1
+    cores = min(cores, df.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(1, cores, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    buckets = min(buckets, MAX_BUCKETS)
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0).cast("int")), 1, False
     probs = [i / buckets for i in range(1, buckets)]

@@ -15,10 +15,25 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.orders import assign_order_ids
 from tillsight.sources.logs import PURCHASE_SCHEMA
-from tillsight.streaming.common import batch_path, read_arrivals, read_batches_before, run_until_caught_up
+from tillsight.streaming.common import (
+    batch_path,
+    path_exists,
+    read_arrivals,
+    read_batches_before,
+    run_until_caught_up,
+)
 
 
 def _previous_state(spark: SparkSession, state_root: str, batch_id: int):
+    """The state written by the batch before ``batch_id``. Batch ids are
+    consecutive and every batch writes its state, so that is one small file;
+    the scan over all earlier states only runs when it is missing."""
+    direct = batch_path(state_root, batch_id - 1)
+    if batch_id > 0 and path_exists(spark, direct):
+        row = spark.read.parquet(direct).collect()
+        if row:
+            r = row[0]
+            return r["last_line_id"], r["last_user_id"], r["last_order_id"]
     prev = read_batches_before(spark, state_root, batch_id)
     if prev is None:
         return None, None, 0

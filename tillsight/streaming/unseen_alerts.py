@@ -27,7 +27,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     )
     unseen.write.mode("overwrite").parquet(batch_path(lines_root, batch_id))
     mine = spark.read.parquet(batch_path(lines_root, batch_id))
-    earlier = read_batches_before(spark, lines_root, batch_id)
+    # Products alerted by earlier batches: one alert row per product, far
+    # fewer rows than the unseen lines themselves.
+    earlier = read_batches_before(spark, alerts_root, batch_id)
     first = mine.groupBy("product_id").agg(
         F.min("line_id").alias("first_line_id"), F.min_by("logged_at", "line_id").alias("first_seen_at")
     )

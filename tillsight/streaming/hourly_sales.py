@@ -4,9 +4,9 @@ Copies are removed by a streaming de-duplication on ``line_id`` within the
 event-time watermark; a copy arriving after its state expired is older than
 the watermark and dropped as late, so no line counts twice. Lines up to the
 allowed lateness count in their own hour. Each micro-batch writes its
-per-(hour, user) partial sums under its batch id and then rewrites the days
-it touched from all partials, so replays and late lines amend rather than
-add.
+per-(hour, user) partial sums under its batch id and day, and then rewrites
+the days it touched from those days' partials, so replays and late lines
+amend rather than add, and a batch reads only the days it touched.
 """
 
 from __future__ import annotations
@@ -38,11 +38,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
         F.coalesce(F.sum("purchase"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
     )
-    partial.write.mode("overwrite").parquet(batch_path(partial_root, batch_id))
+    # Partials are stored by batch, then by day: a replay overwrites its own
+    # batch, and rebuilding a day reads only that day's files.
+    partial.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(
+        batch_path(partial_root, batch_id)
+    )
     days = [r[0] for r in partial.select(F.to_date("window_start")).distinct().collect()]
     if not days:
         return
-    touched = spark.read.parquet(partial_root).where(F.to_date("window_start").isin(days))
+    touched = spark.read.parquet(partial_root).where(F.col("day").isin(days)).drop("day")
     (
         hourly_from_partials(touched)
         .write.mode("overwrite")

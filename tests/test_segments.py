@@ -110,3 +110,18 @@ def test_sparse_broadcast_and_join_rounds_agree(spark, sf001):
     ea = {(r["cluster"], r["product_id"]): r["value"] for r in small.entries.collect()}
     eb = {(r["cluster"], r["product_id"]): r["value"] for r in joined.entries.collect()}
     assert ea.keys() == eb.keys() and all(np.isclose(ea[x], eb[x]) for x in ea)
+
+
+def test_sparse_empty_clusters_keep_their_centroids(spark):
+    # Three made-up users with the same two products: all seeds coincide, ties
+    # send everyone to cluster 0, and clusters 1 and 2 stay empty.
+    items = spark.createDataFrame(
+        [(u, p) for u in (11, 12, 13) for p in ("A", "B")] + [(11, "A")], "user_id long, product_id string"
+    )
+    for limit in (segments.MAX_CENTROID_MATRIX_BYTES, 0):
+        res = segments.kmeans_sparse(items, 5, 191, max_matrix_bytes=limit)
+        got = {r["user_id"]: (r["cluster"], r["sq_distance"]) for r in res.assignment.collect()}
+        assert got == {11: (0, 0.0), 12: (0, 0.0), 13: (0, 0.0)}
+        assert res.converged and res.rounds == 1
+        entries = sorted((r["cluster"], r["product_id"], r["value"]) for r in res.entries.collect())
+        assert entries == [(j, p, 1.0) for j in range(3) for p in ("A", "B")]

@@ -343,6 +343,7 @@ def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int,
     def round_counts(centroids):
         bc = sc.broadcast(centroids)
         nearest = _sparse_nearest(bc, (centroids * centroids).sum(axis=1))
+        n_clusters = centroids.shape[0]
 
         def partial_counts(batches):
             for batch in batches:
@@ -350,7 +351,7 @@ def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int,
                     continue
                 j, _, idx, owner = nearest(batch["indices"].to_numpy())
                 keys, counts = np.unique(j[owner] * p + idx, return_counts=True)
-                sizes = np.bincount(j, minlength=len(centroids))
+                sizes = np.bincount(j, minlength=n_clusters)
                 used = np.nonzero(sizes)[0]
                 yield pd.DataFrame({
                     "cluster": np.concatenate([keys // p, used]).astype("int32"),

@@ -125,3 +125,14 @@ def test_sparse_empty_clusters_keep_their_centroids(spark):
         assert res.converged and res.rounds == 1
         entries = sorted((r["cluster"], r["product_id"], r["value"]) for r in res.entries.collect())
         assert entries == [(j, p, 1.0) for j in range(3) for p in ("A", "B")]
+
+
+def test_sweep_k_equals_separate_runs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    got = {r["k"]: r["mean_distance"] for r in segment_plans.sweep_k(spark, sf001, ks=(2, 3)).collect()}
+    vectors = segment_plans.category_vectors(spark, sf001)
+    for k in (2, 3):
+        res = segments.kmeans_dense(vectors, k, 1992)
+        want = res.assignment.agg(F.avg(F.sqrt("sq_distance"))).first()[0]
+        assert np.isclose(got[k], want)

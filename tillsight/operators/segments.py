@@ -134,18 +134,21 @@ class DenseResult:
     costs: list[float]
 
 
-def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: int = 100) -> DenseResult:
+def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: int = 100,
+                 prepared: bool = False) -> DenseResult:
     """Lloyd's k-means on ``(user_id, features)`` from seeded users.
 
     The vectors are checkpointed once; each round is one aggregation job.
     Returns the last round's assignment with distances to the centroids it
     used, and per round the total squared distance of the users to their
     nearest centroid at the start of the round (``costs``), from the same
-    pass.
+    pass. With ``prepared`` the caller has already checkpointed and
+    persisted ``(user_id, features)`` (several runs over the same vectors).
     """
-    # Checkpointed for recovery, and kept in memory (spilling to disk) while
-    # the rounds re-read it.
-    vectors = cut_lineage(vectors.select("user_id", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    if not prepared:
+        # Checkpointed for recovery, and kept in memory (spilling to disk)
+        # while the rounds re-read it.
+        vectors = prepare_vectors(vectors)
     seeds = sample_seed_users(vectors, k, seed).orderBy("cluster").collect()
     centroids = [list(map(float, r["features"])) for r in seeds]
     dims = len(centroids[0]) if centroids else 0
@@ -162,10 +165,17 @@ def kmeans_dense(vectors: DataFrame, k: int = 20, seed: int = 1992, max_iter: in
         if rounds == max_iter:
             break
         centroids = moved
-    vectors.unpersist()
+    if not prepared:
+        vectors.unpersist()
     return DenseResult(assign_dense(vectors, centroids), centroids, sizes, rounds, converged, costs)
 
 
+def prepare_vectors(vectors: DataFrame) -> DataFrame:
+    """``(user_id, features)`` checkpointed to the shared folder and kept in
+    memory (spilling to disk) for repeated passes."""
+    return cut_lineage(vectors.select("user_id", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def centroids_frame(spark: SparkSession, centroids: list[list[float]]) -> DataFrame:
     """The k final centroids as a small table ``(cluster, features)``."""
     schema = T.StructType(
@@ -459,6 +469,7 @@ __all__ = [
     "assign_dense",
     "dense_means",
     "kmeans_dense",
+    "prepare_vectors",
     "centroids_frame",
     "cluster_members",
     "cluster_dispersion",

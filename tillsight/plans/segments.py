@@ -81,12 +81,14 @@ def cluster_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_k(spark: SparkSession, data_dir: str, ks=(5, 15, 20), seed: int = 1992) -> DataFrame:
     """Mean distance to centroid for each k (an elbow table)."""
-    vectors = category_vectors(spark, data_dir)
+    # One checkpoint of the vectors serves every k.
+    vectors = segments.prepare_vectors(category_vectors(spark, data_dir))
     rows = []
     for k in ks:
-        res = segments.kmeans_dense(vectors, k, seed)
+        res = segments.kmeans_dense(vectors, k, seed, prepared=True)
         mean = res.assignment.agg(F.avg(F.sqrt("sq_distance"))).first()[0]
         rows.append((int(k), float(mean) if mean is not None else None))
+    vectors.unpersist()
     return spark.createDataFrame(rows, "k INT, mean_distance DOUBLE")
 
 

@@ -164,3 +164,20 @@ def test_positions_without_broadcast_match(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = [(f"{n}-{i:05d}", i + 1) for n in ("a.txt", "b.txt") for i in range(6000)]
     assert got[0] == want and got[positions.MAX_BROADCAST_SPLITS] == want
+
+
+def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
+    # A made-up till export long enough to span several file splits.
+    header = ("User_ID,Product_ID,Gender,Age,Occupation,City_Category,Stay_In_Current_City_Years,"
+              "Marital_Status,Product_Category_1,Product_Category_2,Product_Category_3,Purchase")
+    body = [f"{1 + (i // 3) % 5},P{i:06d},F,26-35,4,B,1,0,5,,,{i}" for i in range(5000)]
+    path = tmp_path / "train.csv"
+    path.write_text("\n".join([header] + body) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        df = logs.read_purchases(spark, str(path))
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.orderBy("line_id").select("product_id", "purchase").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["purchase"] for r in rows] == list(range(5000))

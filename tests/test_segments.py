@@ -136,3 +136,32 @@ def test_sweep_k_equals_separate_runs(spark, sf001):
         res = segments.kmeans_dense(vectors, k, 1992)
         want = res.assignment.agg(F.avg(F.sqrt("sq_distance"))).first()[0]
         assert np.isclose(got[k], want)
+
+
+def test_kmeans_tasks_need_no_package_on_executors(tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from tillsight.operators import segments
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r}).getOrCreate())
+        v = spark.createDataFrame([(1, [0.0, 0.0]), (2, [9.0, 9.0]), (3, [1.0, 0.0])], "user_id long, features array<double>")
+        res = segments.kmeans_dense(v, 2, 1992)
+        print(sorted((r["user_id"], r["cluster"]) for r in res.assignment.collect()))
+        items = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A")], "user_id long, product_id string")
+        print(segments.kmeans_sparse(items, 2, 191).assignment.count())
+        spark.stop()
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    lines = out.stdout.strip().splitlines()
+    assert lines[-1] == "3" and len(eval(lines[-2])) == 3

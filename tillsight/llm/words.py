@@ -1,0 +1,14 @@
+"""What counts as a word, shared by every operator that counts them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A word is a run of characters other than ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def word_count(text: Column) -> Column:
+    """Number of words in ``text``; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -3,7 +3,7 @@ import re
 import numpy as np
 import xxhash
 from tillsight.llm.components import connected_components
-from tillsight.llm.simhash import fingerprint, fingerprint_links, near_duplicates, spanning_links
+from tillsight.llm.simhash import fingerprint, fingerprint_links, keep_one_of_each_group, near_duplicates, spanning_links
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -71,3 +71,9 @@ def test_repeated_rows_and_empty_table(spark, no_docs):
     df = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (3, None)], "doc_id long, text string")
     assert sorted(r.component_id for r in near_duplicates(df).collect()) == [3, 7, 7]
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_one_document_of_each_group_stays(docs):
+    first = {r.component_id for r in near_duplicates(docs).collect()}
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(first)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import mixing, packing, quality, secrets, sharding, simhash
+from tillsight.llm import line_dedup, mixing, nearest, packing, quality, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,11 +39,22 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, "n_lines")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth embedding among all embeddings."""
+    items = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), nearest.binary_code(F.col("embedding")).alias("code"))
+    return nearest.nearest_codes(items, items.where("id % 100 = 0"), k=10)
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find secrets in all documents."""
     return secrets.secret_digests(secrets.scan_secrets(_table(spark, data_dir, "documents")))
 
 
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that repeat, exactly or within one edit."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of all documents that bring every source near its target."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")

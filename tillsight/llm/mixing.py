@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.words import word_count
+from tillsight.llm.common import carried, word_count
 from tillsight.workspace import cut_lineage
 
 WEIGHTS = (1, 2, 3)
@@ -129,4 +129,4 @@ def take_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The rows of ``docs`` as often as :func:`mix_sources` takes them, with all columns."""
     copies = mix_sources(docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     copies = copies.select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).select(docs["*"])
+    return carried(docs).join(copies, F.col("_doc").eqNullSafe(F.col("_id"))).select("_row.*")

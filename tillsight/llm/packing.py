@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.common import word_count
 from tillsight.llm.numbering import gapless_slots
-from tillsight.llm.words import word_count
 from tillsight.workspace import cut_lineage
 
 # Lengths are told apart exactly up to 2 ** EXACT_BITS and to this many leading

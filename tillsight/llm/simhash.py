@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.common import carried
 from tillsight.llm.components import connected_components
 from tillsight.workspace import cut_lineage
 
@@ -159,3 +160,12 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     return marked.join(labels, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near duplicates: of each
+    group of :func:`near_duplicates` the document with the smallest id stays. Rows
+    that repeat its id stay too; documents with null ids stay if one of them does."""
+    grouped = near_duplicates(docs, width, max_bits)
+    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
+    return carried(docs).join(first, F.col("_doc").eqNullSafe(F.col("_id")), "left_semi").select("_row.*")

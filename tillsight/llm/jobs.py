@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import line_dedup, mixing, nearest, packing, quality, secrets, sharding, simhash
+from tillsight.llm import line_dedup, mixing, nearest, packing, quality, repeats, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +32,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), width=3, max_bits=3)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove byte strings that repeat across all documents; a digest stands for what is left."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the quality rules, with cutoffs from the labelled documents, to all documents."""
     judged = quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

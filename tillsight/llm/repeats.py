@@ -19,6 +19,7 @@ from a file.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,7 +40,9 @@ UNIT_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 # An anchor that this many units hold is dealt out by whole strings instead.
 CROWD = 64
+BLOCK = 1 << 15  # positions hashed at a time, few enough to stay in the processor's cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
+POWERS = {width: np.uint64(pow(0xD6E8FEB86659FD93, width, 1 << 64)) for width in (1, 2, 4, 8)}
 PLACE_BITS = np.uint64(28)
 UNIT = "unit long, size long, ids array<long>, sizes array<long>, text binary"
 
@@ -86,52 +89,56 @@ def _units(unit_bytes: int):
 @dataclass
 class Anchors:
     """Anchors of a unit: where each stands, the first and last string it serves, its
-    document's id, and its hash; ``grams`` has the hash of every 24 bytes."""
+    hash, and its document's id."""
 
     text: np.ndarray
     at: np.ndarray
     first: np.ndarray
     last: np.ndarray
-    doc: np.ndarray
     hash: np.ndarray
-    grams: np.ndarray
+    doc: np.ndarray
 
 
-def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * MIX) ^ (left >> np.uint64(31)) ^ (right * np.uint64(0xD6E8FEB86659FD93))
+def _grams(text: np.ndarray) -> np.ndarray:
+    """Hash of every 24 bytes: a polynomial in the bytes, summed from ever longer parts."""
+    eight = text.astype(np.uint64) + np.uint64(1)
+    for width in (1, 2, 4):
+        eight = eight[:-width] * POWERS[width] + eight[width:]
+    grams = (eight[:-16] * POWERS[8] + eight[8:-8]) * POWERS[8] + eight[16:]
+    return (grams ^ (grams >> np.uint64(32))) * MIX
 
 
-def _anchors(row: dict) -> Anchors:
-    text = np.frombuffer(_unsqueeze(row["text"], row["size"]), np.uint8)
-    ends = np.cumsum(row["sizes"], dtype=np.int64)
-    n = len(text) - LENGTH + 1
-    none = np.empty(0, np.int64)
-    if n <= 0:
-        return Anchors(text, none, none, none, none, none.view(np.uint64), none.view(np.uint64))
-    eight = text.astype(np.uint64) + np.uint64(1)  # hashes of ever longer grams, each from two halves
-    for width in (1, 2, 4):
-        eight = _joined(eight[:-width], eight[width:])
-    grams = _joined(_joined(eight[:-16], eight[8:-8]), eight[16:])
-    grams ^= grams >> np.uint64(32)
-    grams *= MIX
-    # The smallest hash of each string, the leftmost of equal ones: its place is in the low bits.
+def _anchored(text: np.ndarray, ends: np.ndarray, start: int, end: int) -> tuple[np.ndarray, ...]:
+    """Anchors of the strings that start at ``start`` to ``end``: place, first and last
+    string, hash. The anchor of a string is its smallest gram, the leftmost of equals."""
+    grams = _grams(text[start : end + LENGTH - 1])
     least = (grams >> PLACE_BITS << PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= PLACES:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    least = np.minimum(least[:n], least[PLACES - width :][:n])
-    place = (least & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
-    room = np.repeat(ends, row["sizes"])[:n] - np.arange(n) >= LENGTH
-    starts = np.flatnonzero(room)
-    if not len(starts):
-        return Anchors(text, none, none, none, none, none.view(np.uint64), grams)
-    place = place[starts]
-    new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    at = place[new]
+    least = np.minimum(least[: end - start], least[PLACES - width :])
+    inside = np.ones(end - start, bool)
+    for stop in ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, end + LENGTH)] - start:
+        inside[max(0, stop - LENGTH + 1) : stop] = False  # these would reach into the next document
+    strings = np.flatnonzero(inside)
+    place = (least[strings] & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    last = strings[np.append(new[1:], len(strings))[: len(new)] - 1]
+    return start + place[new], start + strings[new], start + last, grams[place[new]]
+
+
+def _anchors(row: dict) -> Anchors:
+    text = np.frombuffer(_unsqueeze(row["text"], row["size"]), np.uint8)
+    ends, n = np.cumsum(row["sizes"], dtype=np.int64), len(text) - LENGTH + 1
+    if n <= 0:
+        none = np.empty(0, np.int64)
+        return Anchors(text, none, none, none, none.view(np.uint64), none)
+    at, first, last, hashes = (np.concatenate(p) for p in zip(*(_anchored(text, ends, i, min(i + BLOCK, n)) for i in range(0, n, BLOCK))))
+    new = np.flatnonzero(np.diff(at, prepend=-1))  # an anchor can serve strings of two blocks
+    at, last = at[new], last[np.append(new[1:], len(at))[: len(new)] - 1]
     ids = np.array([np.iinfo(np.int64).max if i is None else i for i in row["ids"]], np.int64)
-    doc = ids[np.searchsorted(ends, at, side="right")]
-    return Anchors(text, at, starts[new], starts[np.append(new[1:], len(starts)) - 1], doc, grams[at], grams)
+    return Anchors(text, at, first[new], last, hashes[new], ids[np.searchsorted(ends, at, side="right")])
 
 
 def _marks(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -180,11 +187,11 @@ def _repeated_marks(crowd: int):
     def match(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(_unsqueeze(r["marks"], 4 * r["size"]), np.uint32) for r in table.to_pylist()]
         values, counts = np.unique(np.concatenate(sent), return_counts=True)
-        sets = [(False, values[(counts > 1) & (counts < crowd)]), (True, values[counts >= max(2, crowd)])]
         bucket, rows = np.uint64(table["bucket"][0].as_py() << 32), []
         for unit, marks in zip(table["unit"].to_pylist(), sent):
-            for crowded, those in sets:
-                held = np.intersect1d(marks, those)
+            units = counts[np.searchsorted(values, marks)]
+            for crowded, those in ((False, (units > 1) & (units < crowd)), (True, units >= max(2, crowd))):
+                held = np.unique(marks[those])
                 if len(held):
                     rows.append((unit, crowded, len(held), _squeeze(held.astype(np.uint64) | bucket)))
         return pa.Table.from_batches([_batch(rows, "unit", "crowded", "size", "marks")])
@@ -192,10 +199,13 @@ def _repeated_marks(crowd: int):
     return match
 
 
-def _stretches(found: Anchors, at: np.ndarray) -> np.ndarray:
-    """The bytes around anchors, as rows in which the anchor always starts at one column."""
-    padded = np.concatenate([np.zeros(PLACES - 1, np.uint8), found.text, np.zeros(LENGTH, np.uint8)])
-    return np.lib.stride_tricks.sliding_window_view(padded, STRETCH)[at]
+def _stretches(text: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The bytes around anchors, as rows in which the anchor always starts at one column.
+    Bytes outside the strings that start at columns ``low`` to ``high`` are 0."""
+    padded = np.concatenate([np.zeros(PLACES - 1, np.uint8), text, np.zeros(LENGTH, np.uint8)])
+    column = np.arange(STRETCH, dtype=np.int16)
+    inside = (column >= low[:, None]) & (column < high[:, None] + LENGTH)
+    return np.lib.stride_tricks.sliding_window_view(padded, STRETCH)[at] * inside
 
 
 def _sent_stretches(n_buckets: int):
@@ -231,7 +241,8 @@ def _sent_stretches(n_buckets: int):
                     covers = _squeeze(found.at[one][later].astype(np.uint32), (1 << column[later]).astype(np.uint32))
                     rows.append((row["unit"] % n_buckets, row["unit"], True, int(later.sum()), covers))
                     one, start, column = one[~later], start[~later], column[~later]
-                    route = (found.grams[start] * MIX) ^ found.grams[start + LENGTH - GRAM]
+                    grams = _grams(strings[~later].ravel())
+                    route = (grams[::LENGTH] * MIX) ^ grams[LENGTH - GRAM :: LENGTH]
                     for bucket, r in _by_bucket((route % np.uint64(n_buckets)).astype(np.int64)):
                         rows.append((bucket, row["unit"], False, len(r), _packed(found, one[r], column[r], column[r])))
                 yield _batch(rows, "bucket", "unit", "settled", "size", "stretches")
@@ -241,7 +252,9 @@ def _sent_stretches(n_buckets: int):
 
 def _packed(found: Anchors, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> bytes:
     at = found.at[rows]
-    return _squeeze(found.doc[rows], at.astype(np.uint32), low.astype(np.uint8), high.astype(np.uint8), _stretches(found, at))
+    low, high = low.astype(np.int16), high.astype(np.int16)
+    stretches = _stretches(found.text, at, low, high)
+    return _squeeze(found.doc[rows], at.astype(np.uint32), low.astype(np.uint8), high.astype(np.uint8), stretches)
 
 
 def repeats_by_column(columns, doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -338,9 +351,11 @@ def remove_repeats(docs: DataFrame, unit_bytes: int = UNIT_BYTES, crowd: int = C
     empty table gives an empty result.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeats")
-    docs.select("doc_id", "text").mapInArrow(_units(unit_bytes), UNIT).write.option("compression", "uncompressed").parquet(folder)
-    units = spark.read.parquet(folder)
+    # Bucketed by unit, the texts stay where they are when their repeats are joined to them.
+    folder, name = new_run_dir(spark, "repeats"), f"repeats_{uuid.uuid4().hex}"
+    writer = docs.select("doc_id", "text").mapInArrow(_units(unit_bytes), UNIT).write.option("compression", "uncompressed")
+    writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "unit").option("path", folder).saveAsTable(name)
+    units = spark.table(name)
     n_buckets = (units.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES + 1
 
     marks = units.mapInArrow(_sent_marks(n_buckets), "bucket long, unit long, size long, marks binary")

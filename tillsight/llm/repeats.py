@@ -38,8 +38,9 @@ PLACES = LENGTH - GRAM + 1
 STRETCH = PLACES - 1 + LENGTH
 UNIT_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
-# An anchor that this many units hold is dealt out by whole strings instead.
-CROWD = 64
+# An anchor that this many units hold is dealt out by whole strings instead. Below that,
+# the stretches of one anchor take some ten MB, even if a third of all documents have it.
+CROWD = 1024
 BLOCK = 1 << 15  # positions hashed at a time, few enough to stay in the processor's cache
 MIX = np.uint64(0x9E3779B97F4A7C15)
 POWERS = {width: np.uint64(pow(0xD6E8FEB86659FD93, width, 1 << 64)) for width in (1, 2, 4, 8)}

@@ -60,10 +60,11 @@ def test_rules_confidence_and_interest(spark):
     assert abs(scored[(("c",), "b")] - abs(5 / 6 - 7 / 10)) < 1e-12
 
 
-def test_unlistable_support_is_refused(spark):
-    df = frame(spark, ["".join(chr(97 + i) for i in range(26)) + "0123456789"])
-    with pytest.raises(ValueError):
-        mining.fit_fpgrowth(df, 1)
+def test_sets_need_a_least_number_of_baskets(spark):
+    # 1% of 100 baskets is one basket; with a floor of 8 only sets in 8 or more stay.
+    df = frame(spark, ["xy"] * 8 + ["xz"] * 7 + ["w"] * 85)
+    sets = mining.frequent_itemsets(df, 0.01, min_baskets=8).collect()
+    assert {tuple(r["items"]): r["freq"] for r in sets} == {("x",): 15, ("y",): 8, ("x", "y"): 8, ("w",): 85}
 
 
 def test_frequency_ordered_baskets_toy_b(spark):

@@ -60,12 +60,31 @@ def test_basket_upsert_merges_continued_orders(spark, tmp_path):
     got = replay(spark, tmp_path, lambda s, o, c: basket_upsert.stream_basket_upsert(spark, s, o, c))
     rows = {r["order_id"]: (r["user_id"], r["items"], r["n_lines"]) for r in got.collect()}
     assert rows == {1: (1, ["P1", "P2"], 2), 2: (2, ["P1", "P3"], 2), 3: (1, ["P1", "P4"], 2), 4: (3, ["P9"], 1)}
-    store = str(tmp_path / "out")
-    # A rerun of a batch after it was merged changes nothing.
-    basket_upsert.upsert_batch(spark, spark.createDataFrame(ARRIVALS[2], PURCHASE_SCHEMA), store)
-    again = {r["order_id"]: (r["user_id"], r["items"], r["n_lines"])
-             for r in basket_upsert.baskets_table(spark, store).collect()}
-    assert again == rows
+
+
+def test_basket_upsert_survives_a_stop_between_its_writes(spark, tmp_path):
+    store = str(tmp_path / "store")
+    batches = [spark.createDataFrame(rows, PURCHASE_SCHEMA) for rows in ARRIVALS]
+    for i, batch in enumerate(batches):
+        basket_upsert.upsert_batch(spark, batch, store, i)
+    table = sorted(basket_upsert.baskets_table(spark, store).collect())
+    # A stop after the closed orders were written: the batch's open order is not there yet.
+    stopped = str(tmp_path / "stopped")
+    basket_upsert.upsert_batch(spark, batches[0], stopped, 0)
+    basket_upsert.upsert_batch(spark, batches[1], stopped, 1)
+    before = sorted(basket_upsert.baskets_table(spark, stopped).collect())
+    spark.read.parquet(f"{store}/closed/batch_id=2").write.parquet(f"{stopped}/closed/batch_id=2")
+    assert sorted(basket_upsert.baskets_table(spark, stopped).collect()) == before
+    for _ in range(2):
+        basket_upsert.upsert_batch(spark, batches[2], stopped, 2)
+        assert sorted(basket_upsert.baskets_table(spark, stopped).collect()) == table
+
+
+def test_new_lines_out_of_order_are_set_aside(spark, tmp_path):
+    out = str(tmp_path / "out")
+    order_ids.number_batch(spark, spark.createDataFrame([line(1, 1, "P1", 0), line(5, 1, "P2", 1)], PURCHASE_SCHEMA), 0, out)
+    order_ids.number_batch(spark, spark.createDataFrame([line(3, 2, "P1", 2), line(5, 1, "P2", 1)], PURCHASE_SCHEMA), 1, out)
+    assert [r.line_id for r in spark.read.parquet(f"{out}/late_lines").collect()] == [3]
 
 
 def test_hourly_sales_counts_late_lines_once(spark, tmp_path):

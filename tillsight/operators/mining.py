@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.indexing import ordered_index
 
-# FP-growth refuses supports whose result cannot be listed: a support count
-# of one makes every subset of every basket frequent.
-MAX_ENUMERABLE_SUBSETS = 10**8
+# Product sets must be in this many baskets at least, however small the log.
+MIN_PRODUCT_BASKETS = 8
 
 
-def min_count_for(min_support: float, n_baskets: int) -> int:
-    """Smallest integer count meeting ``freq >= min_support * n``, with the
-    support taken exactly as written (0.07 of 100 baskets is 7, not the 8 a
-    binary double product would round up to)."""
-    return max(1, math.ceil(Decimal(repr(min_support)) * n_baskets))
+def min_count_for(min_support: float, n_baskets: int, min_baskets: int = 1) -> int:
+    """Smallest integer count meeting ``freq >= min_support * n`` and
+    ``freq >= min_baskets``, with the support taken exactly as written (0.07
+    of 100 baskets is 7, not the 8 a binary double product would round up to)."""
+    return max(min_baskets, math.ceil(Decimal(repr(min_support)) * n_baskets))
 
 
 def frequent_items(basket_items: DataFrame, lines: DataFrame, threshold: int = 1000) -> DataFrame:
@@ -145,17 +144,6 @@ def frequency_ordered_baskets(baskets: DataFrame, min_count: int = 100) -> DataF
     ).select("user_id", "order_id", "items")
 
 
-def _check_enumerable(baskets: DataFrame, min_count: int) -> None:
-    if min_count > 1:
-        return
-    largest = baskets.agg(F.max(F.size("items"))).first()[0] or 0
-    if largest and 2 ** min(largest, 64) - 1 > MAX_ENUMERABLE_SUBSETS:
-        raise ValueError(
-            f"a support count of {min_count} makes every subset of a {largest}-item basket frequent "
-            f"(at least 2^{largest} - 1 itemsets); raise min_support"
-        )
-
-
 def fit_fpgrowth(baskets: DataFrame, min_count: int, min_confidence: float = 0.1, n_baskets: int | None = None):
     """Fit MLlib FP-growth with an exact count threshold.
 
@@ -163,7 +151,6 @@ def fit_fpgrowth(baskets: DataFrame, min_count: int, min_confidence: float = 0.1
     conversion back to a count cannot drop a set sitting on the boundary.
     """
     n = n_baskets if n_baskets is not None else baskets.count()
-    _check_enumerable(baskets, min_count)
     support = (min_count - 0.5) / max(n, 1)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(
         baskets.select("items")
@@ -171,20 +158,24 @@ def fit_fpgrowth(baskets: DataFrame, min_count: int, min_confidence: float = 0.1
     return model, n
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.0001, n_baskets: int | None = None) -> DataFrame:
-    """Item sets of any size in at least ``min_support`` of the baskets."""
+def frequent_itemsets(
+    baskets: DataFrame, min_support: float = 0.0001, n_baskets: int | None = None, min_baskets: int = 1
+) -> DataFrame:
+    """Item sets of any size in at least ``min_support`` of the baskets and in
+    at least ``min_baskets`` of them."""
     n = n_baskets if n_baskets is not None else baskets.count()
-    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n), n_baskets=n)
+    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n, min_baskets), n_baskets=n)
     return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
 
 def association_rules(
-    baskets: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.1, n_baskets: int | None = None
+    baskets: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.1, n_baskets: int | None = None,
+    min_baskets: int = 1,
 ):
     """Rules X -> y with one-item consequents: ``(antecedent, consequent,
     confidence, support)`` plus the model's itemsets for later joins."""
     n = n_baskets if n_baskets is not None else baskets.count()
-    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n), min_confidence, n_baskets=n)
+    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n, min_baskets), min_confidence, n_baskets=n)
     rules = model.associationRules.select(
         F.sort_array("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

@@ -49,8 +49,9 @@ def frequency_ordered_baskets(spark: SparkSession, data_dir: str, min_count: int
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.0001) -> DataFrame:
-    """Product sets in at least ``min_support`` of the baskets."""
-    return mining.frequent_itemsets(_cached_baskets(inputs.train_baskets(spark, data_dir)), min_support)
+    """Product sets in at least ``min_support`` of the baskets, and in at least 8."""
+    baskets = _cached_baskets(inputs.train_baskets(spark, data_dir))
+    return mining.frequent_itemsets(baskets, min_support, min_baskets=mining.MIN_PRODUCT_BASKETS)
 
 
 def signature_basket_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0
                       min_confidence: float = 0.1) -> DataFrame:
     """Product rules with one-item consequents."""
     rules, _, _ = mining.association_rules(
-        _cached_baskets(inputs.train_baskets(spark, data_dir)), min_support, min_confidence
+        _cached_baskets(inputs.train_baskets(spark, data_dir)), min_support, min_confidence,
+        min_baskets=mining.MIN_PRODUCT_BASKETS,
     )
     return rules
 
@@ -86,7 +88,8 @@ def rule_interest(spark: SparkSession, data_dir: str, min_support: float = 0.000
                   min_confidence: float = 0.1) -> DataFrame:
     """Product rules scored by interest, most specific and interesting first."""
     rules, sets, n = mining.association_rules(
-        _cached_baskets(inputs.train_baskets(spark, data_dir)), min_support, min_confidence
+        _cached_baskets(inputs.train_baskets(spark, data_dir)), min_support, min_confidence,
+        min_baskets=mining.MIN_PRODUCT_BASKETS,
     )
     return (
         mining.rule_interest(rules, sets, n)
@@ -112,7 +115,7 @@ def market_basket_rules(spark: SparkSession, data_dir: str, out_dir: str | None
     (by antecedent size, then interest, both descending)."""
     out = run_dir(spark, "market_basket_rules", out_dir)
     b = write_table(inputs.train_baskets(spark, data_dir), f"{out}/baskets")
-    rules, sets, n = mining.association_rules(b, min_support, min_confidence)
+    rules, sets, n = mining.association_rules(b, min_support, min_confidence, min_baskets=mining.MIN_PRODUCT_BASKETS)
     write_table(sets, f"{out}/frequent_itemsets")
     scored = mining.rule_interest(rules, sets, n).select(
         "antecedent",

@@ -1,15 +1,11 @@
 """Keeping the baskets table current as log lines arrive.
 
-The stored table holds one row per order: ``user_id, order_id, items,
-n_lines`` and ``last_line_id``, partitioned by ``order_bucket`` (a range of
-order ids). The table is its own state. Its newest order gives the last line
-numbered and whether the next batch continues that order. Each order's
-``last_line_id`` makes merging idempotent: lines at or before it are already
-in the row, so re-delivered copies and a rerun of a batch change nothing.
-
-A batch rewrites only the buckets it touches: the bucket of the open order
-and those of its new orders. The merged rows are staged first, because Spark
-cannot overwrite a partition it is reading from in the same job.
+Only the newest order can still grow, because lines arrive in line order. A
+batch writes the orders that it closes under its batch id, and then the open
+order, with the last line merged, as the batch's last write. A batch without
+an open order therefore does not count yet, and rerunning it after a stop at
+any point replaces whatever it had written. Lines at or before the last one
+merged are re-delivered copies and change nothing.
 """
 
 from __future__ import annotations
@@ -19,68 +15,45 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.orders import assign_order_ids
 from tillsight.sources.logs import PURCHASE_SCHEMA
-from tillsight.streaming.common import path_exists, read_arrivals, run_until_caught_up
+from tillsight.streaming.common import batch_path, read_arrivals, read_batches_before, run_until_caught_up
 
-ORDERS_PER_BUCKET = 100_000
+BASKET = ("order_id", "user_id", "items", "n_lines", "last_line_id")
 
 
-def _head(spark: SparkSession, table: str):
-    """(order_id, user_id, last_line_id, bucket) of the newest stored order."""
-    if not path_exists(spark, table):
-        return None
-    stored = spark.read.parquet(table)
-    top = stored.agg(F.max("order_bucket")).first()[0]
-    if top is None:
-        return None
-    row = stored.where(F.col("order_bucket") == top).orderBy(F.col("order_id").desc()).limit(1).collect()
-    return row[0] if row else None
+def _open_order(spark: SparkSession, store: str, before: int) -> DataFrame | None:
+    """The open order left by the last batch before ``before``, if there is one."""
+    states = read_batches_before(spark, f"{store}/open", before)
+    last = states.agg(F.max("batch_id")).first()[0] if states is not None else None
+    return None if last is None else states.where(F.col("batch_id") == last)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int | None = None) -> None:
+def upsert_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int) -> None:
     """Merge one batch of log lines into the baskets table at ``store``."""
-    table, staging = f"{store}/baskets", f"{store}/_staging"
-    head = _head(spark, table)
+    before = _open_order(spark, store, batch_id)
+    head = before.select("order_id", "user_id", "last_line_id").first() if before is not None else None
     lines = batch.select("line_id", "user_id", "product_id")
     if head is not None:
         lines = lines.where(F.col("line_id") > F.lit(head["last_line_id"]))
     local = assign_order_ids(lines).persist()
-    first = local.agg(F.min_by("user_id", "line_id").alias("u"), F.count(F.lit(1)).alias("n")).first()
-    if first["n"] == 0:
-        local.unpersist()
-        return
-    if head is None:
-        offset = 0
-    else:
-        offset = head["order_id"] - (1 if first["u"] == head["user_id"] else 0)
-    new = local.groupBy((F.col("order_id") + F.lit(offset)).cast("bigint").alias("order_id")).agg(
+    first = local.agg(F.min_by("user_id", "line_id").alias("user_id"), F.max("order_id").alias("orders")).first()
+    offset = 0 if head is None else head["order_id"] - int(first["user_id"] == head["user_id"])
+    merged = local.groupBy((F.col("order_id") + F.lit(offset)).cast("bigint").alias("order_id")).agg(
         F.first("user_id").alias("user_id"),
         F.collect_set("product_id").alias("items"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.max("line_id").alias("last_line_id"),
     )
-    parts = [new]
-    if head is not None:
-        # Existing rows of the open order's bucket are rewritten with it.
-        parts.append(
-            spark.read.parquet(table).where(F.col("order_bucket") == F.lit(head["order_bucket"])).select(
-                "order_id", "user_id", "items", "n_lines", "last_line_id"
-            )
-        )
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if before is not None:
+        merged = merged.unionByName(before.select(*BASKET))
     merged = merged.groupBy("order_id").agg(
         F.first("user_id").alias("user_id"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.max("last_line_id").alias("last_line_id"),
-    ).withColumn("order_bucket", F.floor(F.col("order_id") / F.lit(ORDERS_PER_BUCKET)).cast("bigint"))
-    merged.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_bucket")
-        .parquet(table)
     )
+    newest = offset + first["orders"] if first["orders"] else head["order_id"] if head else 0
+    merged.where(F.col("order_id") < newest).write.mode("overwrite").parquet(batch_path(f"{store}/closed", batch_id))
+    merged.where(F.col("order_id") == newest).write.mode("overwrite").parquet(batch_path(f"{store}/open", batch_id))
     local.unpersist()
 
 
@@ -100,7 +73,11 @@ def stream_basket_upsert(spark: SparkSession, source: str, store: str, checkpoin
 
 
 def baskets_table(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/baskets").select("user_id", "order_id", "items", "n_lines")
+    """All baskets up to the last batch that was merged whole."""
+    latest = _open_order(spark, store, 2**31 - 1)
+    last = latest.agg(F.max("batch_id")).first()[0]
+    closed = spark.read.parquet(f"{store}/closed").where(F.col("batch_id") <= last)
+    return closed.select(*BASKET).unionByName(latest.select(*BASKET)).select("user_id", "order_id", "items", "n_lines")
 
 
 __all__ = ["upsert_batch", "stream_basket_upsert", "baskets_table", "PURCHASE_SCHEMA"]

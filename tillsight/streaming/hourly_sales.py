@@ -34,7 +34,8 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     partial_root, hourly_root = f"{out}/partials", f"{out}/hourly"
-    partial = batch.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "user_id").agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("logged_at") / 3600) * 3600)  # UTC, whatever the session's zone
+    partial = batch.groupBy(hour.alias("window_start"), "user_id").agg(
         F.coalesce(F.sum("purchase"), F.lit(0)).cast("bigint").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
     )

@@ -1,7 +1,8 @@
 """Order numbering while the training log streams in.
 
-Each micro-batch keeps the lines after the last line already numbered
-(re-delivered copies of earlier lines are dropped), numbers its runs with the
+Each micro-batch takes the lines after the last line already numbered, drops
+re-delivered copies, sets new lines that arrive out of order aside in
+``late_lines``, numbers its runs with the
 batch operator, and continues the previous batch's open order when the first
 new line has the same user. The carried state (last line, its user, last
 order id) is written per batch id, so a replayed batch reads the state of the
@@ -50,6 +51,10 @@ def number_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     last_line, last_user, last_order = _previous_state(spark, state_root, batch_id)
     lines = batch.select("line_id", "user_id", "product_id")
     if last_line is not None:
+        # Lines at or before the last one numbered are copies, or new lines that came too late for an order.
+        known = read_batches_before(spark, orders_root, batch_id).select("line_id")
+        late = lines.where(F.col("line_id") <= F.lit(last_line)).join(known, "line_id", "left_anti")
+        late.write.mode("overwrite").parquet(batch_path(f"{out}/late_lines", batch_id))
         lines = lines.where(F.col("line_id") > F.lit(last_line))
     local = assign_order_ids(lines).persist()
     head = local.agg(

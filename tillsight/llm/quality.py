@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,12 @@ def measure(text: str | None) -> tuple[int, ...]:
 def measures(text: Column) -> Column:
     """:func:`measure` of every text as a struct of columns."""
 
-    @F.pandas_udf(MEASURES)
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t) for t in texts], columns=[c.split()[0] for c in MEASURES.split(", ")], dtype=np.int64)
+    names = [c.split()[0] for c in MEASURES.split(", ")]
+
+    @F.arrow_udf(MEASURES)  # texts leave Arrow's buffer one at a time, which keeps the workers small
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(names))
+        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names)
 
     return measured(text)
 

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -143,9 +142,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
     empty table gives an empty result.
     """
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, width) for t in texts], np.uint64).view(np.int64))
+    @F.arrow_udf("long")  # texts leave Arrow's buffer one at a time, which keeps the workers small
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), width) for t in texts], np.uint64).view(np.int64))
 
     marked = cut_lineage(docs.select("doc_id", simhash("text").alias("fp")))
     nodes = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))

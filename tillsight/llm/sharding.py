@@ -65,12 +65,12 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
 
 def write_shards(docs: DataFrame, n_shards: int, path: str, files_per_shard: int = 1) -> None:
     """Write ``docs`` with all its columns as one Parquet folder per shard. A shard is
-    spread over ``files_per_shard`` tasks, so a large one is not one task's work."""
+    spread over ``files_per_shard`` tasks, so a large one is not one task's work.
+    ``path`` must not exist yet."""
     file_no = F.pmod(F.xxhash64("doc_id", F.lit("file")), F.lit(files_per_shard))
     (
         docs.withColumn("_shard", shard_of(F.col("doc_id"), n_shards))
         .repartition(n_shards * files_per_shard, "_shard", file_no)
-        .write.mode("overwrite")
-        .partitionBy("_shard")
+        .write.partitionBy("_shard")
         .parquet(path)
     )

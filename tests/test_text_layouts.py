@@ -1,9 +1,11 @@
 """Text layout import on invented odd lines, and export round trips."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillsight.operators import catalog
-from tillsight.plans.output import write_text
+from tillsight.plans.output import write_table, write_text
 from tillsight.sources import text_layouts
 
 
@@ -71,3 +73,11 @@ def test_ranked_catalog_text_round_trip(spark, tmp_path):
     write_text(lines.orderBy("signature"), path)
     back = text_layouts.read_ranked_catalog_lines(spark.read.text(path))
     assert {r["signature"]: r["products"] for r in back.collect()} == {"5": ["P2", "P1"], "5,8": ["P3"]}
+
+
+def test_existing_tables_are_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    write_table(spark.range(3), path)
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3

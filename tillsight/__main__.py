@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillsight", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> in tillsight.plans, such as sales.sales_report")
     parser.add_argument("data_dir", help="folder holding purchase_log, holdout_log and text_exports")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet; the folder must not exist yet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--master", help="Spark master, such as local[8]")
     args = parser.parse_args(argv)
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     result = func(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

@@ -1,7 +1,7 @@
 """Writing job outputs.
 
-Tables are written with ``overwrite`` through Spark's commit protocol, so a
-rerun after a stop replaces a partial attempt instead of adding to it.
+A table is only written to a path that does not exist yet: what lies in a folder
+that the caller names is never replaced. Rerun a stopped job into a new folder.
 Reading the written table back cuts lineage: later steps start from the
 stored rows rather than recomputing the whole plan.
 """
@@ -14,7 +14,7 @@ from tillsight.workspace import new_run_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -26,7 +26,7 @@ def write_text(df: DataFrame, path: str, column: str = "line") -> None:
     range-partitioned, so its part files, read in name order, hold the rows
     in sorted order; every task writes its own range and no task sees the
     whole table."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.text(path)
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

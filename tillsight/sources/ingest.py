@@ -3,9 +3,8 @@
 A line is valid when its ids are present and every attribute lies in its
 domain (gender after trimming and upper-casing). Valid lines are written
 with gender normalised; invalid ones go to a quarantine table with the
-reasons. Copies of a line (equal line_id) are one line. Both tables are
-written with ``overwrite`` so a rerun after a stop leaves no duplicates, and
-nothing depends on storage order or file splitting.
+reasons. Copies of a line (equal line_id) are one line. Nothing depends on
+storage order or file splitting.
 """
 
 from __future__ import annotations

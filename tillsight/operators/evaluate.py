@@ -7,6 +7,8 @@ with its user's recommendations. Users without recommendations miss.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,27 @@ def hit_summary(hits: DataFrame) -> DataFrame:
     ).withColumn("hit_rate", F.try_divide(F.col("n_hits").cast("double"), F.col("n_baskets").cast("double")))
 
 
+def hits_by_group(hits: DataFrame, served: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Users, baskets, hits and hit rate per group of users.
+
+    ``served`` has one row for each user given a list: user_id and the group's
+    ``keys``. Baskets of all other users form one more row, with ``served``
+    false and null keys, so the baskets add up to those of ``hits``.
+    """
+    per_user = hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("_baskets"), F.count_if("hit").alias("_hits"))
+    both = served.select("user_id", *keys, F.lit(True).alias("_listed")).join(per_user, "user_id", "full_outer")
+    return (
+        both.withColumn("served", F.col("_listed").isNotNull())
+        .groupBy("served", *keys)
+        .agg(
+            F.count("_listed").alias("n_users"),
+            F.coalesce(F.sum("_baskets"), F.lit(0)).alias("n_baskets"),
+            F.coalesce(F.sum("_hits"), F.lit(0)).alias("n_hits"),
+        )
+        .withColumn("hit_rate", F.try_divide(F.col("n_hits").cast("double"), F.col("n_baskets").cast("double")))
+    )
+
+
 def evaluation_row(hits: DataFrame, recs: DataFrame) -> DataFrame:
     """``(n_users, n_hits, n_baskets, hit_rate)``: users given a list, and
     the hit summary."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.indexing import ordered_index
+from tillsight.workspace import cut_lineage
 
 # Product sets must be in this many baskets at least, however small the log.
 MIN_PRODUCT_BASKETS = 8
@@ -204,6 +205,47 @@ def with_antecedent_freq(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
     )
 
 
+def recheck_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """How rules do on other baskets than those they were mined from.
+
+    ``baskets`` has the distinct ``items`` of each basket. Equal baskets are
+    counted once with a weight, and each rule only looks at the baskets that
+    hold the rarest item of its antecedent. Rules that no basket fits stay, with
+    zero counts and null confidence and interest.
+    """
+    sets = cut_lineage(
+        baskets.select(F.sort_array("items").alias("items")).groupBy("items").agg(F.count(F.lit(1)).alias("w"))
+    )
+    n = sets.agg(F.sum("w")).first()[0]
+    by_item = sets.select("items", "w", F.explode("items").alias("item"))
+    singles = by_item.groupBy("item").agg(F.sum("w").alias("n"))
+    rarest = (
+        rules.select("antecedent", "consequent", F.explode("antecedent").alias("item"))
+        .join(singles, "item", "left")
+        .groupBy("antecedent", "consequent")
+        .agg(F.min_by("item", F.coalesce("n", F.lit(0))).alias("item"))
+    )
+    counts = (
+        rarest.join(by_item, "item")
+        .where(F.size(F.array_except("antecedent", "items")) == 0)
+        .groupBy("antecedent", "consequent")
+        .agg(
+            F.sum("w").alias("_antecedent"),
+            F.sum(F.when(F.array_contains("items", F.col("consequent")), F.col("w")).otherwise(0)).alias("_both"),
+        )
+    )
+    share = F.coalesce("n", F.lit(0)) / F.lit(float(n or 1))
+    return (
+        rules.join(counts, ["antecedent", "consequent"], "left")
+        .join(singles.withColumnRenamed("item", "consequent"), "consequent", "left")
+        .withColumn("holdout_antecedent_freq", F.coalesce("_antecedent", F.lit(0)))
+        .withColumn("holdout_freq", F.coalesce("_both", F.lit(0)))
+        .withColumn("holdout_confidence", F.col("_both") / F.col("_antecedent"))
+        .withColumn("holdout_interest", F.abs(F.col("holdout_confidence") - share))
+        .select(*rules.columns, "holdout_antecedent_freq", "holdout_freq", "holdout_confidence", "holdout_interest")
+    )
+
+
 def itemsets_by_suffix(itemsets: DataFrame, item_counts: DataFrame) -> DataFrame:
     """File each itemset under its item with the lowest basket count, ties
     by the lowest id."""

@@ -164,6 +164,16 @@ def signature_rules_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return result
 
 
+def validate_rules_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-interest signature rules of the training log, counted again in
+    the signature sets of hold-out baskets."""
+    rules = cut_lineage(high_interest_rules(spark, data_dir).select("antecedent", "consequent", "confidence"))
+    items = inputs.holdout_baskets(spark, data_dir).select("order_id", F.explode("items").alias("product_id"))
+    signatures = inputs.signatures(spark, data_dir).select("product_id", "signature")
+    sets = items.join(signatures, "product_id").groupBy("order_id").agg(F.collect_set("signature").alias("items"))
+    return mining.recheck_rules(rules, sets)
+
+
 def export_signature_itemsets_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                    min_support: float = 0.01) -> DataFrame:
     """Write frequent signature sets as text lines, most frequent first:

@@ -16,7 +16,8 @@ from tillsight.operators import catalog, evaluate, orders, profiles, recommend
 from tillsight.plans import catalogue as catalogue_plans
 from tillsight.plans import inputs
 from tillsight.plans import profiles as profile_plans
-from tillsight.plans.output import run_dir, write_table
+from tillsight.plans.output import run_dir, write_table, write_text
+from tillsight.sources import text_layouts
 from tillsight.sources.logs import DEMOGRAPHICS
 
 _SLOTS = ("category_1", "category_2", "category_3")
@@ -216,6 +217,44 @@ def mixed_recommend_evaluate(spark: SparkSession, data_dir: str, out_dir: str |
     return evaluate_recommender(spark, data_dir, "mixed", out_dir)
 
 
+def cohort_hit_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hit rate of the cohort recommender in each demographic cohort. Hold-out
+    baskets of users without a list are one further row."""
+    out = run_dir(spark, "cohort_hit_rates", out_dir)
+    t = training_tables(spark, data_dir, out)
+    recs = write_table(_cohort(t), f"{out}/recommendations")
+    served = t.current_cohorts.join(recs.select("user_id").distinct(), "user_id", "left_semi")
+    hits = evaluate.product_hits(_holdout_baskets(spark, data_dir), recs)
+    return write_table(evaluate.hits_by_group(hits, served, DEMOGRAPHICS), f"{out}/report").select(
+        "served", *DEMOGRAPHICS, "n_users", "n_baskets", "n_hits", "hit_rate"
+    )
+
+
+# Kind of recommended item -> column that holds it, its type, and what joins items in a text line.
+LIST_LAYOUTS = {
+    "product": ("product_id", "string", ","),
+    "category": ("category", "int", ","),
+    "signature": ("signature", "string", ";"),
+}
+
+
+def export_recommendation_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lists of all recommenders as text, one line per user, and read
+    them back into typed lists. Returns the lines as they were read."""
+    out = run_dir(spark, "recommendation_text", out_dir)
+    t = training_tables(spark, data_dir, out)
+    rows = None
+    for name, (build, kind) in RECOMMENDERS.items():
+        item, item_type, sep = LIST_LAYOUTS[kind]
+        write_text(text_layouts.user_list_lines(build(t), item, sep), f"{out}/text/{name}")
+        back = text_layouts.read_user_list_lines(spark.read.text(f"{out}/text/{name}"), sep, item_type)
+        back = write_table(back, f"{out}/lists/{name}")
+        line = F.concat_ws(";", F.col("user_id").cast("string"), F.array_join(F.col("items").cast("array<string>"), sep))
+        lines = back.select(F.lit(name).alias("recommender"), "user_id", line.alias("line"))
+        rows = lines if rows is None else rows.unionByName(lines)
+    return rows
+
+
 def recommender_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five recommenders scored on the same hold-out baskets, built and
     written once."""

@@ -59,7 +59,7 @@ def user_product_categories(lines: DataFrame) -> DataFrame:
     keys = ["user_id", "product_id", *DEMOGRAPHICS]
     slots = F.array("category_1", "category_2", "category_3")
     return lines.groupBy(*keys).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.filter(slots, lambda x: x.isNotNull()))))).alias(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.filter(slots, lambda x: x.isNotNull()))))).alias(
             "categories"
         )
     )

@@ -41,9 +41,8 @@ def train_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.product_signatures(
-        train_lines(spark, data_dir, "product_id", "category_1", "category_2", "category_3")
-    )
+    """Category signature of every product (a set of categories ignores copies of lines)."""
+    return catalog.product_signatures(logs.purchase_log(spark, data_dir))
 
 
 def popularity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import profiles
 from tillsight.plans import inputs
+from tillsight.sources import logs
 from tillsight.sources.logs import DEMOGRAPHICS
 
 _SLOTS = ("category_1", "category_2", "category_3")
@@ -25,9 +26,7 @@ def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat purchases collapsed per (user, product, profile)."""
-    return profiles.user_product_categories(
-        inputs.train_lines(spark, data_dir, "user_id", "product_id", *DEMOGRAPHICS, *_SLOTS)
-    ).select("user_id", "product_id", "gender", "age", "occupation", "marital_status", "stay_years",
+    return profiles.user_product_categories(logs.purchase_log(spark, data_dir)).select("user_id", "product_id", "gender", "age", "occupation", "marital_status", "stay_years",
              "city_category", "categories")
 
 

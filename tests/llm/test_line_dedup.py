@@ -17,13 +17,15 @@ def dedup_by_hand(texts: dict, min_chars: int) -> dict:
     for i in sorted(texts):
         kept = None if texts[i] is None else []
         for line in (texts[i] or "").split("\n") if texts[i] is not None else []:
-            if len(line.strip(" ")) < min_chars:
+            if not line.strip():
                 kept.append(line)
             elif line not in seen:
-                if not any(one_edit(line, x) for x in first):
+                long = len(line.strip(" ")) >= min_chars
+                if not (long and any(one_edit(line, x) for x in first)):
                     kept.append(line)
                 seen.add(line)
-                first.append(line)
+                if long:
+                    first.append(line)
         out[i] = None if kept is None else "\n".join(kept)
     return out
 
@@ -50,6 +52,12 @@ def test_texts_equal_those_of_comparing_all_lines(spark, near_texts):
     assert {r.doc_id: r.text for r in drop_repeated_lines(df, 10).collect()} == dedup_by_hand(near_texts, 10)
 
 
+def test_short_lines_go_when_equal_and_blank_lines_stay(spark):
+    rows = [(1, "All rights reserved.\n\n \t\nv1"), (2, "v2\n\nAll rights reserved.\n \t\nv1\n"), (3, "All rights reserved!")]
+    out = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: rows[0][1], 2: "v2\n\n \t\n", 3: rows[2][1]}
+
+
 def test_odd_texts_and_further_columns(docs, texts):
     out = drop_repeated_lines(docs, 12)
     assert out.columns == docs.columns

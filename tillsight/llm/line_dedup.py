@@ -21,12 +21,16 @@ CROWD = 16
 MIN_CHARS = 40
 
 
-def _distinct_lines(text: Column, min_chars: int) -> Column:
-    """Lines of a text without later copies of its own lines. Lines under ``min_chars``
-    characters all stay: a number put before them keeps them apart meanwhile."""
+def _blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v")) == ""
+
+
+def _distinct_lines(text: Column) -> Column:
+    """Lines of a text without later copies of its own lines. Blank lines all stay: a
+    number put before them keeps them apart meanwhile."""
     marked = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n", -1),
-        lambda line, i: F.concat(F.when(F.length(F.btrim(line)) < min_chars, i.cast("string")).otherwise(""), F.lit(":"), line),
+        lambda line, i: F.concat(F.when(_blank(line), i.cast("string")).otherwise(""), F.lit(":"), line),
     )
     return F.transform(F.array_distinct(marked), lambda line: F.substring(line, F.instr(line, ":") + 1, F.length(line)))
 
@@ -91,23 +95,25 @@ def near_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Positions, among the distinct lines of each document, of lines that equal a line
     of a document with a smaller id, or are one edit from a line that comes before
-    them by document and position: doc_id and gone, an array."""
-    each = docs.select("doc_id", F.posexplode(_distinct_lines(F.col("text"), min_chars)).alias("at", "line"))
-    each = each.where(F.length(F.btrim("line")) >= min_chars).withColumn("line_id", F.xxhash64("line", F.length("line")))
-    keys = [way["key"].alias(f"key_{i}") for i, way in enumerate(_first_keys(F.col("line")))]
+    them by document and position: doc_id and gone, an array. Lines under
+    ``min_chars`` characters have no keys, so only equal lines meet."""
+    each = docs.select("doc_id", F.posexplode(_distinct_lines(F.col("text"))).alias("at", "line"))
+    each = each.where(~_blank(F.col("line"))).withColumn("line_id", F.xxhash64("line", F.length("line")))
+    long = F.length(F.btrim("line")) >= min_chars
+    keys = [F.when(long, way["key"]).alias(f"key_{i}") for i, way in enumerate(_first_keys(F.col("line")))]
     known = write_table(
         each.select("line_id", "doc_id", "at", *keys)
         .groupBy("line_id", *[f"key_{i}" for i in range(len(keys))])
         .agg(F.min("doc_id").alias("first_doc"), F.min_by("at", "doc_id").alias("first_at"), F.count("*").alias("docs")),
         new_run_dir(docs.sparkSession, "lines"),
     )
-    halves = known.select("line_id", F.posexplode(F.array(*[f"key_{i}" for i in range(len(keys))])).alias("side", "key"))
+    halves = known.select("line_id", F.posexplode(F.array(*[f"key_{i}" for i in range(len(keys))])).alias("side", "key")).where("key IS NOT NULL")
     shared = _crowds(halves.withColumn("longer", F.col("side") >= 2))
     wanted = known.join(shared.select("line_id").distinct(), "line_id", "left_semi").groupBy("first_doc").agg(
         F.collect_list(F.struct("first_at", "line_id")).alias("wanted")
     )
     by_doc = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("first_doc"))
-    by_doc = by_doc.select("first_doc", "wanted", _distinct_lines(F.col("text"), min_chars).alias("lines"))
+    by_doc = by_doc.select("first_doc", "wanted", _distinct_lines(F.col("text")).alias("lines"))
     texts = by_doc.select("first_doc", F.explode(F.transform("wanted", lambda w: F.struct(w["line_id"].alias("line_id"), w["first_at"].alias("first_at"), F.get("lines", w["first_at"]).alias("line")))).alias("l"))
     lines = write_table(texts.select("first_doc", "l.*").dropDuplicates(["line_id"]), new_run_dir(docs.sparkSession, "lines"))
     near = near_lines(lines, shared).withColumn("near", F.lit(True))
@@ -125,14 +131,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """``docs`` with all their rows and columns, their texts without repeated lines.
 
     The first occurrence of a line, by doc_id and position, stays; later equal
-    lines go, and so do lines one edit from an earlier one. Lines under
-    ``min_chars`` characters stay wherever they are. Null texts stay null, and a
+    lines go, whatever their length, and so do lines of ``min_chars`` characters
+    or more that are one edit from an earlier one: in shorter lines an edit often
+    changes what they say. Blank lines stay. Null texts stay null, and a
     text that loses all its lines becomes empty. Documents that repeat an id
     count as one. Documents with a null id lose only what repeats within them.
     An empty table gives an empty result.
     """
     gone = repeated_lines(docs, min_chars).select(F.col("doc_id").alias("_id"), "gone")
-    lines = _distinct_lines(F.col("_row.text"), min_chars)
+    lines = _distinct_lines(F.col("_row.text"))
     joined = carried(docs).join(gone, F.col("_doc") == F.col("_id"), "left").withColumn("_lines", lines)
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(every, F.coalesce("gone", F.expr("cast(array() as array<int>)"))), lambda i: F.get("_lines", i))

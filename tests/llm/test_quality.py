@@ -2,7 +2,7 @@ import math
 import re
 
 import pytest
-from tillsight.llm.quality import binomial_cdf, judge_quality, keep_good_documents, measure
+from tillsight.llm.quality import binomial_cdf, choose_cutoffs, judge_quality, keep_good_documents, measure
 
 
 def measure_by_hand(text: str | None) -> tuple:
@@ -40,6 +40,13 @@ def test_cutoffs_reject_junk_and_spare_good_documents(spark):
     assert {r.doc_id for r in keep_good_documents(df, labels).collect()} == kept
 
 
+def test_a_few_hundred_good_labels_prove_a_cutoff(spark):
+    measured = "10L AS n_words, 50L AS word_chars, 0L AS n_symbols, 5L AS n_lines, 0L AS n_dup_lines, 0L AS n_repeat_words"
+    good = spark.range(4 * 459 - 1).selectExpr("CAST(id % 4 AS STRING) AS stratum", *measured.split(", "))
+    cutoffs = {r.stratum: r.symbols for r in choose_cutoffs(good).collect()}
+    assert cutoffs == {"0": 0.01, "1": 0.01, "2": 0.01, "3": math.inf}
+
+
 def test_base_rules_hold_without_labels(docs, texts, spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     rows = {r.doc_id: r for r in judge_quality(docs, none).collect()}

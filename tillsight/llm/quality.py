@@ -3,8 +3,9 @@
 Each rule rejects documents whose value of one measure lies above a cutoff. The
 cutoffs are chosen on labelled documents: per stratum and rule, the strictest
 cutoff for which an exact binomial test shows that at most a set share of good
-documents is rejected. The tests share one error budget, so with the stated
-confidence every chosen cutoff keeps its promise at once.
+documents is rejected. A rule's cutoffs are tested from the loosest on, up to
+the first that fails, so a rule spends its part of the error budget only once. With
+the stated confidence every chosen cutoff keeps its promise at once.
 """
 
 from __future__ import annotations
@@ -73,17 +74,18 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
     return float(np.exp(n * np.log1p(-p) + np.concatenate([[0.0], np.cumsum(steps)])).sum())
 
 
-def choose_cutoffs(good: DataFrame, max_rejected: float = 0.01, risk: float = 0.05) -> DataFrame:
+def choose_cutoffs(good: DataFrame, max_rejected: float = 0.05, risk: float = 0.05) -> DataFrame:
     """Cutoff of every stratum and rule for which one can be had.
 
     ``good`` has a stratum and the measures of good labelled documents. The
     share ``max_rejected`` of good documents that may be lost is divided among
-    the rules, and ``risk``, the chance that any promise fails, among all tests
+    the rules, and ``risk``, the chance that any promise fails, among the rules
     of all strata. Only counts per stratum, rule and cutoff leave the executors'
-    first aggregation. A stratum with too few labels gets no cutoff.
+    first aggregation. A stratum with too few labels gets no cutoff: with four
+    strata and the defaults a rule needs 459 good documents, none rejected.
     """
     n_strata = good.select(F.countDistinct("stratum") + F.max(F.col("stratum").isNull().cast("int"))).first()[0] or 1
-    level = risk / (n_strata * sum(len(cutoffs) for *_, cutoffs in RULES.values()))
+    level = risk / (n_strata * len(RULES))
     share = max_rejected / len(RULES)
     above = [
         F.struct(
@@ -96,11 +98,13 @@ def choose_cutoffs(good: DataFrame, max_rejected: float = 0.01, risk: float = 0.
 
     def strictest(counted: pd.DataFrame) -> pd.DataFrame:
         stratum, rule, n = counted["stratum"].tolist()[0], counted["rule"].tolist()[0], int(counted["count"].sum())
-        for i, cutoff in enumerate(RULES[rule][2]):
+        proven = float("inf")
+        for i, cutoff in reversed(list(enumerate(RULES[rule][2]))):
             rejected = int(counted.loc[counted["passed"] > i, "count"].sum())
-            if binomial_cdf(rejected, n, share) <= level:
-                return pd.DataFrame({"stratum": [stratum], "rule": [rule], "cutoff": [cutoff]})
-        return pd.DataFrame({"stratum": [stratum], "rule": [rule], "cutoff": [float("inf")]})
+            if binomial_cdf(rejected, n, share) > level:
+                break
+            proven = cutoff
+        return pd.DataFrame({"stratum": [stratum], "rule": [rule], "cutoff": [proven]})
 
     cutoffs = counts.groupBy("stratum", "rule").applyInPandas(strictest, "stratum string, rule string, cutoff double")
     return cut_lineage(cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff")))
@@ -129,7 +133,7 @@ def _judged(docs: DataFrame, labels: DataFrame, max_rejected: float, risk: float
     return measured, choose_cutoffs(good, max_rejected, risk)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01, risk: float = 0.05) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.05, risk: float = 0.05) -> DataFrame:
     """Measures and verdict of every document; ``lang`` is the stratum.
 
     ``labels`` (doc_id, quality) marks good documents with quality 1. Returns
@@ -141,7 +145,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01
     return _verdict(*_judged(docs, labels, max_rejected, risk)).drop("stratum")
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01, risk: float = 0.05) -> DataFrame:
+def keep_good_documents(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.05, risk: float = 0.05) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_quality` keeps.
 
     The texts are measured a second time where they lie instead of being

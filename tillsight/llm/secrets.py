@@ -1,9 +1,9 @@
 """Secret scans by known forms and by entropy.
 
 Known forms are found with patterns. Other secrets look random: in a long token
-that mixes letters and digits, a window slides along the characters and its
-Shannon entropy is kept up to date from the counts of the character that enters
-and the one that leaves.
+of letters and digits or of mixed case, a window slides along the characters and
+its Shannon entropy is kept up to date from the counts of the character that
+enters and the one that leaves.
 """
 
 from __future__ import annotations
@@ -23,9 +23,12 @@ FORMS = {
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Character classes of candidates, the first that fits counts, and the entropy in bits per
-# character that a window of 20 must reach. Letters alone, whatever their case, are words.
+# character that a window of 20 must reach. Letters alone are words or identifiers, which in
+# mixed case reach the entropy of keys; but next to none of them has both a single small letter
+# between capitals and six consonants in a row, as most random letters have.
 CLASSES = {
     r"^[0-9]+$": None,
+    r"^(?=.*[A-Z][a-z][A-Z])(?=.*[B-DF-HJ-NP-TV-Zb-df-hj-np-tv-z]{6})[A-Za-z_=/+-]+$": 3.6,
     r"^[A-Za-z_=/+-]+$": None,
     r"^[0-9a-fA-F-]+$": 3.0,
     r"^[A-Za-z0-9]+$": 3.6,

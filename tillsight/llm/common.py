@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is. Spark's own
+    ``lower`` does just that, much faster, where no further capitals can occur."""
+    other = text.rlike(r"[^\x00-\x7F\u00DF-\u00FF]")
+    return F.when(other, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def carried(docs: DataFrame) -> DataFrame:
     """``docs`` as two columns, _doc (the doc_id) and _row (all columns), so that joins
     cannot clash with any column name; ``select("_row.*")`` gives the rows back."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import line_dedup, mixing, nearest, packing, quality, repeats, secrets, sharding, simhash
+from tillsight.llm import decontamination, line_dedup, mixing, nearest, packing, quality, repeats, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,17 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of all documents that bring every source near its target."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark all documents that share ten words in a row with a benchmark item; a digest stands for the items' ids."""
+    found = decontamination.contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )

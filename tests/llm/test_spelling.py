@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from tillsight.llm import spelling
-from tillsight.llm.spelling import near_pairs, near_words, one_edit_apart, spelling_variants
+from tillsight.llm.spelling import near_leaves, near_words, one_edit_apart, spelling_variants
 
 
 def edits(a: str, b: str) -> int:
@@ -53,19 +53,18 @@ def test_one_edit():
 
 
 @pytest.mark.parametrize("leaf", [1, 50, 1024])
-def test_the_search_finds_all_vectors_within_the_budget(monkeypatch, leaf):
+def test_the_search_meets_all_vectors_within_the_budget(monkeypatch, leaf):
     monkeypatch.setattr(spelling, "LEAF_PAIRS", leaf)
     rng = np.random.default_rng(1)
-    x, y = (v[np.lexsort(v.T[::-1])] for v in rng.integers(0, 3, (2, 120, 4)).astype(np.int16))
-    for up, down in [(1, 1), (0, 1), (0, 0)]:
-        for a, b in [(x, y), (x, x)]:
-            over = a[:, None] - b[None]
-            want = (np.maximum(over, 0).sum(2) <= up) & (np.maximum(-over, 0).sum(2) <= down)
-            if a is b and up != down:
-                continue
-            pairs = {(i, j) for i, j in np.argwhere(want).tolist() if a is not b or i < j}
-            found = [p for i, j in near_pairs(a, b, up, down) for p in zip(i.tolist(), j.tolist())]
-            assert len(found) == len(set(found)) and set(found) == pairs
+    x, y = (v[np.lexsort(v.T[::-1])] for v in rng.integers(0, 3, (2, 120, 4)))
+    for a, b in [(x, y), (x, x)]:
+        over = a[:, None] - b[None]
+        near = (np.maximum(over, 0).sum(2) <= 1) & (np.maximum(-over, 0).sum(2) <= 1)
+        wanted = {(i, j) for i, j in np.argwhere(near).tolist() if a is not b or i < j}
+        met = [(i, j) for p, q in near_leaves(a, b) for i in range(p.start, p.stop) for j in range(q.start, q.stop)]
+        assert len(met) == len(set(met)) and wanted <= set(met)
+        if leaf == 1 and a is not b:
+            assert wanted == set(met)
 
 
 @pytest.mark.parametrize("branch", [2, 10_000])

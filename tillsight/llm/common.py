@@ -17,10 +17,8 @@ def word_count(text: Column) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is. Spark's own
-    ``lower`` does just that, much faster, where no further capitals can occur."""
-    other = text.rlike(r"[^\x00-\x7F\u00DF-\u00FF]")
-    return F.when(other, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+    """``text`` with A-Z in lower case and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def carried(docs: DataFrame) -> DataFrame:

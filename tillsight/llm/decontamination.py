@@ -15,8 +15,9 @@ from tillsight.llm.common import ascii_lower
 from tillsight.plans.output import write_table
 from tillsight.workspace import new_run_dir
 
-# Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words, in lower case, are runs of ASCII letters and digits and of all characters beyond
+# ASCII. Java matches this much faster than the same class written as what it excludes.
+TERM = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 PHRASE = 10
 REACH = 15
 # No word: its posting marks the end of a document, at the position after the last word.

@@ -29,7 +29,7 @@ DOMINANCE = 5
 # Letter groups, the most telling ones first; all other letters are the last group.
 GROUPS = ("e", "n", "a", "r", "i", "s", "t", "o", "l", "h", "d", "u", "c", "m", "g", "bp", "fvw")
 # Two branches with up to this many pairs of words are compared at once.
-LEAF_PAIRS = 1024
+LEAF_PAIRS = 4096
 # A branch dealt out to one task holds about this many words.
 BRANCH_WORDS = 10_000
 
@@ -52,45 +52,51 @@ def _branches(counts: np.ndarray, start: int, end: int, level: int) -> Iterator[
         yield int(column[a]), start + a, start + b
 
 
-def near_pairs(x: np.ndarray, y: np.ndarray, surplus: int = 1, deficit: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows of ``x`` and ``y`` where x is over y by ``surplus`` at most and
-    under it by ``deficit`` at most, summed over all levels. Both are sorted by their rows.
-    Where ``x`` is ``y``, each pair comes once."""
+def near_leaves(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Pairs of leaves, as ranges of the rows of ``x`` and ``y``, that hold all pairs of rows
+    with one surplus and one deficit at most. Both are sorted by their rows. Where ``x``
+    is ``y``, two leaves meet once."""
     same = x is y
-    stack = [(0, len(x), 0, len(y), 0, surplus, deficit)] if len(x) and len(y) else []
+    stack = [(0, len(x), 0, len(y), 0, 1, 1)] if len(x) and len(y) else []
     while stack:
-        x0, x1, y0, y1, level, up, down = stack.pop()
+        x0, x1, y0, y1, level, surplus, deficit = stack.pop()
         if (x1 - x0) * (y1 - y0) <= LEAF_PAIRS or level == x.shape[1]:
-            rows = max(1, LEAF_PAIRS // (y1 - y0))
-            for at in range(x0, x1, rows):  # a crowded leaf is compared in blocks
-                over = x[at : min(at + rows, x1), None, level:] - y[None, y0:y1, level:]
-                near = (np.maximum(over, 0).sum(axis=2) <= up) & (np.maximum(-over, 0).sum(axis=2) <= down)
-                i, j = np.nonzero(near)
-                i, j = i + at, j + y0
-                yield (i[i < j], j[i < j]) if same else (i, j)
+            rows = max(1, LEAF_PAIRS // (y1 - y0))  # a crowded leaf is compared in blocks
+            yield from ((slice(at, min(at + rows, x1)), slice(y0, y1)) for at in range(x0, x1, rows))
             continue
         below = list(_branches(y, y0, y1, level))
         for n, a, b in _branches(x, x0, x1, level):
             for m, c, d in below:
-                if -down <= n - m <= up and not (same and a > c):
-                    stack.append((a, b, c, d, level + 1, up - max(n - m, 0), down - max(m - n, 0)))
+                if -deficit <= n - m <= surplus and not (same and a > c):
+                    stack.append((a, b, c, d, level + 1, surplus - max(n - m, 0), deficit - max(m - n, 0)))
 
 
 def _verified_pairs(key: tuple, table: pa.Table) -> pa.Table:
     """Task function: pairs of near words among those filed in and sent to one branch."""
-    counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(np.int32)
-    own = table["own"].to_numpy()
-    words, n = table["word"].to_pylist(), table["n"].to_numpy()
+    counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
     order = np.lexsort(counts.T[::-1])
-    filed, sent = order[own[order]], order[~own[order]]
-    stored = counts[filed]
+    counts, own = counts[order], table["own"].to_numpy()[order]
+    words, n = table["word"].take(pa.array(order)), table["n"].to_numpy()[order]
+    texts = words.to_pylist()
+    # One edit leaves the first or the last letters of the shorter half as they are.
+    half = min(map(len, texts)) // 2
+    heads = np.array([hash(w[:half]) for w in texts], np.int64)
+    tails = np.array([hash(w[len(w) - half :]) for w in texts], np.int64)
     found: list[tuple[int, int]] = []
+    filed, sent = np.flatnonzero(own), np.flatnonzero(~own)
+    stored = counts[filed]
     for others, theirs in [(filed, stored), (sent, counts[sent])]:
-        for i, j in near_pairs(stored, theirs):
-            found.extend((a, b) for a, b in zip(filed[i].tolist(), others[j].tolist()) if one_edit_apart(words[a], words[b]))
+        for left, right in near_leaves(stored, theirs):
+            a, b = filed[left], others[right]
+            i, j = np.nonzero((heads[a][:, None] == heads[b]) | (tails[a][:, None] == tails[b]))
+            a, b = a[i], b[j]
+            over = counts[a] - counts[b]
+            near = (np.abs(over).sum(axis=1) <= 2) & (np.abs(over.sum(axis=1)) <= 1)
+            if others is filed:
+                near &= a < b
+            found.extend((p, q) for p, q in zip(a[near].tolist(), b[near].tolist()) if one_edit_apart(texts[p], texts[q]))
     a, b = np.array(found, np.int64).reshape(-1, 2).T
-    word = pa.array(words, pa.string())
-    return pa.table({"a": word.take(pa.array(a)), "n_a": n[a], "b": word.take(pa.array(b)), "n_b": n[b]})
+    return pa.table({"a": words.take(pa.array(a)), "n_a": n[a], "b": words.take(pa.array(b)), "n_b": n[b]})
 
 
 def _ways(levels: int) -> list[list[int]]:
@@ -143,9 +149,9 @@ def spelling_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count:
     form_n and root (the last form on the way from form to form, or the word itself). Null
     and empty texts have no words; an empty table gives an empty result.
     """
-    spoken = docs.select(F.explode(F.regexp_extract_all("text", F.lit(LETTERS), F.lit(0))).alias("word")).groupBy("word").count()
-    counted = spoken.groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("count").alias("n"))
-    words = write_table(counted.where((F.length("word") >= min_length) & (F.col("n") >= min_count)), new_run_dir(docs.sparkSession, "words"))
+    spoken = docs.select(F.explode(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(LETTERS), F.lit(0))).alias("word"))
+    counted = spoken.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    words = write_table(counted.where(F.col("n") >= min_count), new_run_dir(docs.sparkSession, "words"))
     pairs = write_table(near_words(words), new_run_dir(docs.sparkSession, "near_words"))
     near = pairs.select(F.col("a").alias("word"), "n_a", F.struct((-F.col("n_b")).alias("rank"), F.col("b").alias("form")).alias("other"))
     near = near.union(pairs.select("b", "n_b", F.struct(-F.col("n_a"), F.col("a"))))

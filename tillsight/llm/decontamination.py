@@ -44,12 +44,14 @@ def item_terms(items: DataFrame) -> DataFrame:
 def store_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Write the postings of the words in ``terms`` (column term): doc, pos and term.
 
-    Every row of ``docs`` also has one posting of :data:`END`. Nothing is
-    shuffled while ``terms`` is small enough for Spark to broadcast it.
+    Every row of ``docs`` also has one posting of :data:`END`. The wanted words are stored
+    first: Spark then knows their size, and shuffles nothing while they are few
+    enough to broadcast.
     """
+    spark = docs.sparkSession
+    wanted = write_table(terms.select("term").union(spark.range(1).select(F.lit(END))).distinct(), new_run_dir(spark, "terms"))
     marked = _keyed(docs, "doc_id", "doc").select("doc", F.posexplode(F.concat("terms", F.array(F.lit(END)))).alias("pos", "term"))
-    wanted = terms.select("term").union(terms.sparkSession.createDataFrame([(END,)], "term string")).distinct()
-    return write_table(marked.join(wanted, "term", "left_semi"), new_run_dir(docs.sparkSession, "postings"))
+    return write_table(marked.join(wanted, "term", "left_semi"), new_run_dir(spark, "postings"))
 
 
 def _phrases(postings: DataFrame, words: DataFrame, size: int) -> DataFrame:

@@ -35,11 +35,12 @@ CLASSES = {
     r"^": 3.7,
 }
 # Random-looking tokens that are not secrets: UUIDs, dates and times, dotted or dashed
-# numbers, paths of plain words, and documented example keys.
+# numbers, paths of plain words, and documented example keys. The repeated part of a path is
+# possessive (++): Java matches it in a loop, not by recursion, which long tokens overflow.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9TZ_+=/-]+$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}$",
+    r"^/?(?:[A-Za-z]+[0-9]{0,4}[/_=-]+)++[A-Za-z]*[0-9]{0,4}$",
     r"(?i)example",
 )
 
@@ -62,7 +63,11 @@ def _spans(text: Column, pattern: str) -> Column:
 def window_entropy(token: Column, width: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any window of ``width``
     characters. ``weight`` is the sum of n * log2(n) over the counts n of the
-    window's characters; a step changes the counts of two characters only."""
+    window's characters; a step changes the counts of two characters only.
+
+    The token is cut into characters once and the window travels along as text, so
+    a step costs the same wherever it is.
+    """
 
     def part(n: Column) -> Column:
         return n * F.log2(F.greatest(n, F.lit(1)))
@@ -70,18 +75,19 @@ def window_entropy(token: Column, width: int = WINDOW) -> Column:
     def count(window: Column, char: Column) -> Column:
         return F.length(window) - F.length(F.replace(window, char, F.lit("")))
 
-    def step(acc: Column, i: Column) -> Column:
-        before = F.substring(token, F.greatest(i - width, F.lit(1)), F.least(i - 1, F.lit(width)))
-        leaving = F.when(i > width, F.substring(token, i - width, F.lit(1))).otherwise("")
-        entering = F.substring(token, i, F.lit(1))
+    def step(acc: Column, entering: Column) -> Column:
+        before = acc["window"]
+        full = F.length(before) == width
+        leaving = F.when(full, F.left(before, F.lit(1))).otherwise("")
         n_in, n_out = count(before, entering), count(before, leaving)
-        changed = part(n_in + 1) - part(n_in) + F.when(i > width, part(n_out - 1) - part(n_out)).otherwise(0.0)
+        changed = part(n_in + 1) - part(n_in) + F.when(full, part(n_out - 1) - part(n_out)).otherwise(0.0)
         weight = acc["weight"] + F.when(entering == leaving, 0.0).otherwise(changed)
-        least = F.when(i >= width, F.least(acc["least"], weight)).otherwise(acc["least"])
-        return F.struct(weight.alias("weight"), least.alias("least"))
+        window = F.right(F.concat(before, entering), F.lit(width))
+        least = F.when(F.length(before) >= width - 1, F.least(acc["least"], weight)).otherwise(acc["least"])
+        return F.struct(weight.alias("weight"), least.alias("least"), window.alias("window"))
 
-    start = F.struct(F.lit(0.0).alias("weight"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(token)), start, step, lambda acc: F.lit(math.log2(width)) - acc["least"] / width)
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(float("inf")).alias("least"), F.lit("").alias("window"))
+    return F.aggregate(F.split(token, ""), start, step, lambda acc: F.lit(math.log2(width)) - acc["least"] / width)
 
 
 def _looks_random(token: Column) -> Column:

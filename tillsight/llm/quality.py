@@ -30,6 +30,7 @@ RULES = {
     "repeated_words": ("n_repeat_words", "n_words", [0.01, 0.02, 0.04, 0.07, 0.1, 0.13, 0.16]),
     "long_words": ("word_chars", "n_words", [7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0]),
 }
+MAX_BROADCAST_STRATA = 100_000
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 
@@ -62,7 +63,8 @@ def measures(text: Column) -> Column:
         rows = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(names))
         return pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], names)
 
-    return measured(text)
+    # Spark repeats a deterministic function in every filter on its result.
+    return measured.asNondeterministic()(text)
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:
@@ -113,6 +115,8 @@ def choose_cutoffs(good: DataFrame, max_rejected: float = 0.05, risk: float = 0.
 def _verdict(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add base_failed and kept by the cutoffs of each row's stratum."""
     limits = cutoffs.select(F.col("stratum").alias("_stratum"), *[F.col(r).alias(f"_{r}") for r in RULES])
+    if limits.count() <= MAX_BROADCAST_STRATA:  # else rows are shuffled by stratum
+        limits = F.broadcast(limits)
     broken = [
         F.coalesce(F.try_divide(part, whole) > F.col(f"_{name}"), F.lit(False))
         for name, (part, whole, _) in RULES.items()

@@ -54,6 +54,12 @@ def store_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return write_table(marked.join(wanted, "term", "left_semi"), new_run_dir(spark, "postings"))
 
 
+def _postings_of(postings: DataFrame, found: DataFrame) -> DataFrame:
+    """Postings of the documents in ``found``, whose ids are stored for their size to be known."""
+    docs = write_table(found.select("doc").distinct(), new_run_dir(postings.sparkSession, "found"))
+    return postings.join(docs, "doc", "left_semi")
+
+
 def _phrases(postings: DataFrame, words: DataFrame, size: int) -> DataFrame:
     """Phrases of ``size`` words, or an item's only, shorter one: item, at (the place of the
     first word) and words, an array of (n, term, place) with the rarest word first.
@@ -89,7 +95,7 @@ def exact_matches(postings: DataFrame, words: DataFrame, size: int = PHRASE) ->
     both = both.join(others, ["doc", "term", "pos"], "left_semi")
     shifts = both.select("doc", "item", "shift").union(found.where("term_2 IS NULL").select("doc", "item", "shift")).distinct()
     shifts = write_table(shifts, new_run_dir(spark, "shifts"))
-    near = postings.join(shifts.select("doc").distinct(), "doc", "left_semi")
+    near = _postings_of(postings, shifts)
     expected = shifts.join(words, "item").select("doc", "item", "n_terms", "shift", "place", "term", (F.col("shift") + F.col("place")).alias("pos"))
     agreed = expected.join(near, ["doc", "term", "pos"], "left_semi")
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc", "item", "shift").orderBy("place"))
@@ -122,7 +128,7 @@ def proximity_matches(postings: DataFrame, words: DataFrame, size: int = PHRASE,
     rare = postings.join(phrases.select(F.explode(F.slice("terms", 1, 2)).alias("term")).distinct(), "term", "left_semi")
     places = beside(found, F.slice("terms", F.least(F.size("terms"), F.lit(2)), 1), rare).select("doc", "item", "at", "near", "terms").distinct()
     places = write_table(places, new_run_dir(postings.sparkSession, "places"))
-    around = beside(places, F.col("terms"), postings.join(places.select("doc").distinct(), "doc", "left_semi"))
+    around = beside(places, F.col("terms"), _postings_of(postings, places))
     gathered = around.groupBy("doc", "item", "at", "near").agg(F.first(F.size("terms")).alias("n"), F.collect_list(F.struct("pos", "term")).alias("around"))
 
     def complete(start: Column) -> Column:

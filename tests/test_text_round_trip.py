@@ -4,7 +4,8 @@ identity; the headered CSV reader keeps file order."""
 from pyspark.sql import functions as F
 
 from tillsight.operators import orders
-from tillsight.sources import logs, text_layouts
+from tillsight.sources import text_layouts
+from tillsight.sources.purchase_csv import read_purchases
 
 
 def test_layout_round_trips(spark):
@@ -51,7 +52,7 @@ def test_csv_reader_keeps_file_order(spark, tmp_path):
             "1,P3,F,0-17,10,A,2,0,1,2,14,310"]
     path = tmp_path / "train.csv"
     path.write_text("\n".join([header] + body) + "\n")
-    df = logs.read_purchase_csv(spark, str(path))
+    df = read_purchases(spark, str(path))[0].withColumnRenamed("row_no", "line_id")
     assert dict(df.dtypes)["purchase"] == "bigint" and dict(df.dtypes)["category_2"] == "int"
     rows = df.orderBy("line_id").collect()
     assert [r["product_id"] for r in rows] == ["P1", "P2", "P1", "P3"]
@@ -123,7 +124,7 @@ def test_read_purchases_and_distinct_keys(spark, tmp_path):
     body = ["1,P1,F,0-17,10,A,2,0,5,,,100", "2,P1,M,55+,0,C,4+,1,5,,,110", "1,P3,F,0-17,10,A,2,0,1,2,14,310"]
     path = tmp_path / "train.csv"
     path.write_text("\n".join([header] + body) + "\n")
-    df = logs.read_purchases(spark, str(path))
+    df = read_purchases(spark, str(path))[0]
     assert sorted(r["product_id"] for r in catalog.distinct_keys(df, "product_id").collect()) == ["P1", "P3"]
     assert sorted(r["user_id"] for r in catalog.distinct_keys(df, "user_id").collect()) == [1, 2]
 
@@ -175,9 +176,9 @@ def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
     path.write_text("\n".join([header] + body) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
-        df = logs.read_purchases(spark, str(path))
+        df = read_purchases(spark, str(path))[0]
         assert df.rdd.getNumPartitions() > 1
-        rows = df.orderBy("line_id").select("product_id", "purchase").collect()
+        rows = df.orderBy("row_no").select("product_id", "purchase").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r["purchase"] for r in rows] == list(range(5000))

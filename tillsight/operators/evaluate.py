@@ -51,6 +51,14 @@ def category_hits(baskets: DataFrame, recs: DataFrame, signatures: DataFrame) ->
     return _hit_flags(baskets, matched)
 
 
+def hide_last_product(ordered: DataFrame) -> DataFrame:
+    """Hide each order's last product: ``(user_id, order_id, hidden, product_id)``, a row
+    for each other product of the order. Orders of one product are left out."""
+    last = ordered.groupBy("order_id").agg(F.max_by("product_id", "line_id").alias("hidden"))
+    items = ordered.select("user_id", "order_id", "product_id").distinct()
+    return items.join(last, "order_id").where(F.col("product_id") != F.col("hidden")).select("user_id", "order_id", "hidden", "product_id")
+
+
 def hit_summary(hits: DataFrame) -> DataFrame:
     """Hit count, basket count and rate (null without baskets)."""
     return hits.agg(

@@ -187,6 +187,22 @@ def association_rules(
     return rules, itemsets, n
 
 
+def single_item_rules(
+    basket_items: DataFrame, min_support: float = 0.0001, min_confidence: float = 0.1, min_baskets: int = 1
+) -> DataFrame:
+    """The rules of :func:`association_rules` with one item on either side: ``(item,
+    consequent, confidence)``. They follow from counts of items and pairs alone, so
+    larger sets are not mined. ``basket_items`` has a row per order and product."""
+    n = basket_items.agg(F.count_distinct("order_id")).first()[0]
+    least = min_count_for(min_support, n, min_baskets)
+    items = cut_lineage(item_basket_counts(basket_items).where(F.col("n") >= least))
+    pairs = frequent_pairs(basket_items, items, least - 1)
+    one, other = F.col("item_a"), F.col("item_b")
+    both_ways = F.inline(F.array(*[F.struct(x.alias("item"), y.alias("consequent")) for x, y in ((one, other), (other, one))]))
+    rules = pairs.select(both_ways, "n_baskets").join(items, "item")
+    return rules.select("item", "consequent", (F.col("n_baskets") / F.col("n")).alias("confidence")).where(F.col("confidence") >= min_confidence)
+
+
 def rule_interest(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """``interest = abs(confidence - freq(y) / n)``; ``consequent_freq`` is
     the consequent's own basket count, from the size-one itemsets."""

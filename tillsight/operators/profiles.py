@@ -190,6 +190,31 @@ def last_profile(lines: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFra
     return last.select("user_id", *[F.col(f"_p.{k}").alias(k) for k in keys])
 
 
+def first_profile(lines: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFrame:
+    """Each user's demographic tuple on its first line (lowest line_id)."""
+    first = lines.groupBy("user_id").agg(F.min_by(F.struct(*keys), F.col("line_id")).alias("_p"))
+    return first.select("user_id", *[F.col(f"_p.{k}").alias(k) for k in keys])
+
+
+def nested_cohorts(profiles: DataFrame, grains: dict = COHORT_GRAINS) -> DataFrame:
+    """Every cohort a user belongs to, from the finest grain to that of all users (grain
+    0): distinct ``(user_id, cohort)``. ``cohort`` is one value, the grain and its
+    attributes; nulls inside it equal each other."""
+    def cohort(grain: int, keys: Sequence[str]):
+        kept = [F.col(k) if k in keys else F.lit(None).cast(profiles.schema[k].dataType).alias(k) for k in COHORT_KEYS]
+        return F.struct(F.lit(grain).alias("grain"), *kept)
+
+    return profiles.select("user_id", F.explode(F.array(*[cohort(g, keys) for g, keys in {**grains, 0: ()}.items()])).alias("cohort")).distinct()
+
+
+def closest_cohorts(profiles: DataFrame, membership: DataFrame) -> DataFrame:
+    """``(user_id, cohort)``: for each new user the finest cohort that has members, else
+    that of all users. Both tables come from :func:`nested_cohorts`."""
+    grain = F.col("cohort.grain")
+    found = profiles.where(grain == 0).unionByName(profiles.join(membership.select("cohort").distinct(), "cohort", "left_semi").select("user_id", "cohort"))
+    return found.groupBy("user_id").agg(F.max_by("cohort", grain).alias("cohort"))
+
+
 def product_index(lines: DataFrame) -> DataFrame:
     """The product domain in ascending text order, indexed from 0."""
     return ordered_index(lines.select("product_id").distinct(), "product_id", "index")

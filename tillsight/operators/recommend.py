@@ -183,3 +183,21 @@ def recommend_mixed(
         "product_id",
         F.when(F.col("part") == 0, F.lit("random")).otherwise(F.lit("popular")).alias("source"),
     )
+
+
+def complete_baskets(visible: DataFrame, rules: DataFrame, n: int = 6) -> DataFrame:
+    """Up to ``n`` further products for each basket: ``(order_id, suggestions)``.
+
+    ``visible`` has the distinct products of each order, ``rules`` come from
+    :func:`tillsight.operators.mining.single_item_rules`. A product is offered with the
+    highest confidence of any rule that leads to it, ties by product id
+    descending. Baskets without an offer are left out.
+    """
+    offers = visible.join(rules.withColumnRenamed("item", "product_id"), "product_id").groupBy(
+        "order_id", F.col("consequent").alias("product_id")
+    ).agg(F.max("confidence").alias("confidence"))
+    new = offers.join(visible.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti")
+    best = Window.partitionBy("order_id").orderBy(F.desc("confidence"), F.desc("product_id"))
+    top = new.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+    listed = F.sort_array(F.collect_list(F.struct("position", "product_id")))
+    return top.groupBy("order_id").agg(F.transform(listed, lambda s: s["product_id"]).alias("suggestions"))

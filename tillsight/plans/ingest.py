@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans.output import run_dir, write_table
-from tillsight.sources import ingest, logs
+from tillsight.sources import ingest, logs, purchase_csv
 from tillsight.workspace import cut_lineage
 
 
@@ -27,3 +27,14 @@ def ingest_purchase_log(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingest_holdout_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The same for the hold-out log."""
     return _ingest(spark, logs.holdout_log(spark, data_dir), "ingest_holdout_log", out_dir)
+
+
+def import_purchase_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the headered purchase CSV files under ``path``: write the typed rows, numbered in
+    file order, and the malformed ones with their numbers and reasons."""
+    out = run_dir(spark, "import_purchase_csv", out_dir)
+    # Parsed once and stored, so both outputs read the same rows.
+    checked = cut_lineage(purchase_csv.check_purchases(purchase_csv.numbered_rows(spark, path)))
+    rows, quarantine = purchase_csv.split_purchases(checked)
+    write_table(quarantine, f"{out}/quarantine")
+    return write_table(rows, f"{out}/rows")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import catalog, evaluate, orders, profiles, recommend
+from tillsight.operators import catalog, evaluate, mining, orders, profiles, recommend
 from tillsight.plans import catalogue as catalogue_plans
 from tillsight.plans import inputs
 from tillsight.plans import profiles as profile_plans
@@ -100,6 +100,7 @@ class TrainingTables:
     signatures: DataFrame
     catalogue: DataFrame
     user_signature_counts: DataFrame
+    memberships: DataFrame
     cohort_counts: DataFrame
     current_cohorts: DataFrame
 
@@ -132,6 +133,7 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None)
         signatures=sigs,
         catalogue=cat,
         user_signature_counts=user_counts,
+        memberships=members,
         cohort_counts=profiles.cohort_signature_counts(user_counts, members, keys),
         current_cohorts=profiles.last_profile(lines, keys),
     )
@@ -271,3 +273,38 @@ def recommender_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(rows, f"{out}/comparison")
 
 
+def basket_completion_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggest 6 further products for each hold-out basket whose last product is
+    hidden, by the product rules of the training log. Writes the rules, the
+    suggestions and a report of hits, baskets and hit rate; returns the suggestions."""
+    out = run_dir(spark, "basket_completion", out_dir)
+    items = write_table(inputs.train_basket_items(spark, data_dir), f"{out}/_inputs/basket_items")
+    rules = write_table(mining.single_item_rules(items, min_baskets=mining.MIN_PRODUCT_BASKETS), f"{out}/rules")
+    known = inputs.test_orders(spark, data_dir).join(inputs.train_products(spark, data_dir), "product_id", "left_semi")
+    visible = write_table(evaluate.hide_last_product(known), f"{out}/visible")
+    baskets = visible.select("user_id", "order_id", "hidden").distinct()
+    listed = baskets.join(recommend.complete_baskets(visible, rules), "order_id", "left")
+    suggestions = F.coalesce("suggestions", F.expr("cast(array() as array<string>)"))
+    scored = listed.select("user_id", "order_id", "hidden", suggestions.alias("suggestions"), F.array_contains(suggestions, F.col("hidden")).alias("hit"))
+    scored = write_table(scored, f"{out}/suggestions")
+    write_table(evaluate.hit_summary(scored), f"{out}/report")
+    return scored
+
+
+def cold_start_recommend_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommend to users never seen in training what their closest demographic
+    cohort buys, and score the lists on their baskets, by the number of attributes
+    (grain) that user and cohort share."""
+    out = run_dir(spark, "cold_start_recommend", out_dir)
+    t = training_tables(spark, data_dir, out)
+    keys = list(DEMOGRAPHICS)
+    lines = inputs.test_lines(spark, data_dir, "user_id", *keys).join(t.users, "user_id", "left_anti")
+    members = profiles.nested_cohorts(t.memberships)
+    closest = write_table(profiles.closest_cohorts(profiles.nested_cohorts(profiles.first_profile(lines, keys)), members), f"{out}/cohorts")
+    wanted = members.join(closest.select("cohort").distinct(), "cohort", "left_semi")
+    counts = profiles.cohort_signature_counts(t.user_signature_counts, wanted, ["cohort"])
+    recs = write_table(recommend.recommend_by_cohort(counts, closest, t.catalogue, ["cohort"], 6, 6), f"{out}/recommendations")
+    baskets = _holdout_baskets(spark, data_dir).join(closest, "user_id", "left_semi")
+    served = closest.select("user_id", F.col("cohort.grain").alias("grain"))
+    report = evaluate.hits_by_group(evaluate.product_hits(baskets, recs), served, ["grain"])
+    return write_table(report.select("grain", "n_users", "n_baskets", "n_hits", "hit_rate"), f"{out}/report")

@@ -9,11 +9,8 @@ de-duplicating shuffle moves as little as possible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.sources.positions import position_columns, with_file_positions
-
 DEMOGRAPHICS = (
     "gender",
     "age",
@@ -104,35 +101,6 @@ def text_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_exports(spark, table_path(data_dir, TEXT_EXPORTS))
 
 
-def read_purchase_csv(spark: SparkSession, path: str, with_sequence: bool = True) -> DataFrame:
-    """A headered purchase CSV in the till's export layout.
-
-    Every column is read as text and cast by name, so column order in the file
-    does not matter and empty category fields become null. Columns missing
-    from the file (a hold-out export may carry only user and product) are
-    left out. With ``with_sequence`` a ``line_id`` is derived from the file
-    position, so that orders can be numbered from file order.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    # File order is taken at the scan, before any shuffle.
-    cols = position_columns() if with_sequence else []
-    for src, (name, dtype) in CSV_COLUMNS.items():
-        if src in present:
-            cols.append(F.expr(f"try_cast(nullif(`{src}`, '') AS {dtype.simpleString()})").alias(name))
-    df = raw.select(*cols)
-    if with_sequence:
-        df = with_file_positions(df).withColumnRenamed("_position", "line_id").drop("_line_no")
-    return df
-
-
-def read_purchases(spark: SparkSession, path: str) -> DataFrame:
-    """The purchase table from a headered till CSV export: typed columns,
-    empty categories as null, and ``line_id`` in file order (see
-    :func:`read_purchase_csv`)."""
-    return read_purchase_csv(spark, path, with_sequence=True)
-
-
 def distinct_lines(df: DataFrame, *cols: str) -> DataFrame:
     """One row per ``line_id`` with the given columns.
 

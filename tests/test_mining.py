@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import mining
 
-TOY_A = ["ab", "bcd", "acde", "ade", "abc", "abcd", "a", "abc", "abd", "bce"]
-TOY_B = ["facdgimp", "abcflmo", "bfhjo", "bcksp", "afcelpmn"]
+# Made-up baskets, one letter per product.
+TOY_A = ["pqs", "qr", "prs", "pqrs", "ps", "qrt", "pst", "rs"]
+TOY_B = ["kmnw", "mnx", "kmw", "nwy", "kmn", "mwz", "nw"]
 
 
 def brute_force(baskets, min_count):
@@ -50,14 +51,24 @@ def test_support_boundary_is_inclusive(spark):
 
 def test_rules_confidence_and_interest(spark):
     df = frame(spark, TOY_A)
-    rules, sets, n = mining.association_rules(df, min_support=0.2, min_confidence=0.75)
+    rules, sets, n = mining.association_rules(df, min_support=0.25, min_confidence=0.8)
     got = {(tuple(r["antecedent"]), r["consequent"]): r["confidence"] for r in rules.collect()}
-    assert got == {(("a", "c"), "b"): 0.75, (("d",), "a"): 0.8, (("c",), "b"): 5 / 6,
-                   (("a", "e"), "d"): 1.0, (("d", "e"), "a"): 1.0}
+    assert got == {(("p",), "s"): 1.0, (("s",), "p"): 5 / 6, (("p", "q"), "s"): 1.0, (("q", "s"), "p"): 1.0,
+                   (("p", "r"), "s"): 1.0}
     scored = {(tuple(r["antecedent"]), r["consequent"]): r["interest"]
               for r in mining.rule_interest(rules, sets, n).collect()}
-    assert abs(scored[(("d",), "a")] - abs(0.8 - 8 / 10)) < 1e-12
-    assert abs(scored[(("c",), "b")] - abs(5 / 6 - 7 / 10)) < 1e-12
+    assert abs(scored[(("p",), "s")] - abs(1 - 6 / 8)) < 1e-12
+    assert abs(scored[(("s",), "p")] - abs(5 / 6 - 5 / 8)) < 1e-12
+
+
+@pytest.mark.parametrize("baskets,support,confidence", [(TOY_A, 0.25, 0.3), (TOY_B, 0.1, 0.6)])
+def test_single_item_rules_are_those_of_all_rules(spark, baskets, support, confidence):
+    df = frame(spark, baskets)
+    rules, _, _ = mining.association_rules(df, support, confidence)
+    expected = {(r["antecedent"][0], r["consequent"]): r["confidence"] for r in rules.where("size(antecedent) = 1").collect()}
+    items = df.selectExpr("order_id", "explode(items) AS product_id")
+    got = {(r["item"], r["consequent"]): r["confidence"] for r in mining.single_item_rules(items, support, confidence).collect()}
+    assert expected and got == expected
 
 
 def test_sets_need_a_least_number_of_baskets(spark):
@@ -69,14 +80,14 @@ def test_sets_need_a_least_number_of_baskets(spark):
 
 def test_frequency_ordered_baskets_toy_b(spark):
     got = mining.frequency_ordered_baskets(frame(spark, TOY_B), min_count=3).orderBy("order_id").collect()
-    # Counts: c 4, f 4, then a b m p 3; ties by id descending.
-    assert ["".join(r["items"]) for r in got] == ["fcpma", "fcmba", "fb", "cpb", "fcpma"]
+    # Counts: m, n and w 5, k 3; ties by id descending.
+    assert ["".join(r["items"]) for r in got] == ["wnmk", "nm", "wmk", "wn", "nmk", "wm", "wn"]
 
 
 def test_pairs_equal_size_two_itemsets(spark):
     df = frame(spark, TOY_A)
     items = df.selectExpr("user_id", "order_id", "explode(items) AS product_id")
-    frequent = spark.createDataFrame([(x,) for x in "abcde"], "item string")
+    frequent = spark.createDataFrame([(x,) for x in "pqrst"], "item string")
     pairs = {(r["item_a"], r["item_b"]): r["n_baskets"] for r in mining.frequent_pairs(items, frequent, 1).collect()}
     expected = {k: v for k, v in brute_force(TOY_A, 2).items() if len(k) == 2}
     assert pairs == expected
@@ -96,9 +107,8 @@ def test_suffix_is_least_frequent_item(spark):
     sets = model.freqItemsets.selectExpr("sort_array(items) AS items", "CAST(freq AS BIGINT) AS freq")
     counts = sets.where("size(items) = 1").selectExpr("items[0] AS item", "freq AS n")
     got = {tuple(r["items"]): r["suffix"] for r in mining.itemsets_by_suffix(sets, counts).collect()}
-    assert got[("c", "f")] == "c"
-    assert got[("a", "c", "f", "m")] == "a"
-    assert got[("c", "p")] == "p"
+    # m, n and w are equally frequent: the lowest id decides.
+    assert got == {("k",): "k", ("m",): "m", ("n",): "n", ("w",): "w", ("k", "m"): "k", ("m", "n"): "m", ("m", "w"): "m", ("n", "w"): "n"}
 
 
 def test_signature_set_line_format(spark):

@@ -182,3 +182,13 @@ def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r["purchase"] for r in rows] == list(range(5000))
+
+
+def test_profile_text_reads_back_as_the_tables(spark, odd, tmp_path):
+    from tillsight.plans import text
+
+    text.export_profile_text(spark, odd, str(tmp_path / "out"))
+    for layout, table in text.profile_tables(spark, odd, str(tmp_path / "again")).items():
+        back = spark.read.parquet(str(tmp_path / "out" / "tables" / layout))
+        assert set(back.columns) == set(table.columns)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, table.select(back.columns).collect())), layout

@@ -116,6 +116,18 @@ def category_product_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def category_line_counts(lines: DataFrame) -> DataFrame:
+    """Lines per (single category, product), where a line counts once for a category
+    even if several of its slots name it."""
+    slots = F.array_distinct(F.array("category_1", "category_2", "category_3"))
+    return (
+        lines.select("product_id", F.explode(slots).alias("category"))
+        .where(F.col("category").isNotNull())
+        .groupBy("category", "product_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def category_bestsellers(counts: DataFrame, m: int = 3) -> DataFrame:
     """The ``m`` most-bought products of every category (ties by product id
     descending). The row_number filter on a literal lets Spark keep only the

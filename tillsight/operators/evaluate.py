@@ -92,3 +92,27 @@ def evaluation_row(hits: DataFrame, recs: DataFrame) -> DataFrame:
     the hit summary."""
     users = recs.agg(F.count_distinct("user_id").alias("n_users"))
     return side_by_side(users, hit_summary(hits)).select("n_users", "n_hits", "n_baskets", "hit_rate")
+
+
+def against_popular(baskets: DataFrame, recs: DataFrame, users: DataFrame, popular: DataFrame) -> DataFrame:
+    """One row that compares lists with the same popular products for everyone:
+    ``n_baskets``, ``n_hits``, ``popular_hits`` (had all ``users`` been given ``popular``) and
+    ``tail_hits``, the baskets hit by a recommended product that is not popular."""
+    items = baskets.select("user_id", "order_id", F.explode("items").alias("product_id"))
+    marked = (
+        items.join(recs.select("user_id", "product_id").distinct().withColumn("_listed", F.lit(True)), ["user_id", "product_id"], "left")
+        .join(popular.select("product_id").withColumn("_popular", F.lit(True)), "product_id", "left")
+        .join(users.select("user_id").distinct().withColumn("_known", F.lit(True)), "user_id", "left")
+    )
+    listed, is_popular = F.col("_listed").isNotNull(), F.col("_popular").isNotNull()
+    per_basket = marked.groupBy("order_id").agg(
+        F.max(listed).alias("hit"),
+        F.max(is_popular & F.col("_known").isNotNull()).alias("popular_hit"),
+        F.max(listed & ~is_popular).alias("tail_hit"),
+    )
+    return per_basket.agg(
+        F.count(F.lit(1)).alias("n_baskets"),
+        F.count_if("hit").alias("n_hits"),
+        F.count_if("popular_hit").alias("popular_hits"),
+        F.count_if("tail_hit").alias("tail_hits"),
+    )

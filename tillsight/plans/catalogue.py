@@ -56,7 +56,9 @@ def category_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_bestsellers(spark: SparkSession, data_dir: str, m: int = 3) -> DataFrame:
     """The m most-bought products of every category."""
-    return catalog.category_bestsellers(category_product_counts(spark, data_dir), m)
+    return catalog.category_bestsellers(
+        catalog.category_line_counts(inputs.train_lines(spark, data_dir, "product_id", *_SLOTS)), m
+    )
 
 
 def catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

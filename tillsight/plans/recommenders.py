@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import catalog, evaluate, mining, orders, profiles, recommend
+from tillsight.operators.collaborative import collaborative_recommendations
+from tillsight.operators.summaries import side_by_side
 from tillsight.plans import catalogue as catalogue_plans
 from tillsight.plans import inputs
 from tillsight.plans import profiles as profile_plans
@@ -129,7 +131,7 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None)
     return TrainingTables(
         users=lines.select("user_id").distinct(),
         vectors=profiles.user_category_vectors(lines),
-        bestsellers=catalog.category_bestsellers(catalog.category_product_counts(lines), 3),
+        bestsellers=catalog.category_bestsellers(catalog.category_line_counts(lines), 3),
         signatures=sigs,
         catalogue=cat,
         user_signature_counts=user_counts,
@@ -308,3 +310,16 @@ def cold_start_recommend_evaluate(spark: SparkSession, data_dir: str, out_dir: s
     served = closest.select("user_id", F.col("cohort.grain").alias("grain"))
     report = evaluate.hits_by_group(evaluate.product_hits(baskets, recs), served, ["grain"])
     return write_table(report.select("grain", "n_users", "n_baskets", "n_hits", "hit_rate"), f"{out}/report")
+
+
+def collaborative_recommend_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 36) -> DataFrame:
+    """Recommend ``n`` products to every training user by collaborative filtering, and
+    compare the hits on hold-out baskets with those of the ``n`` most popular products."""
+    out = run_dir(spark, "collaborative_recommend", out_dir)
+    lines = write_table(inputs.train_lines(spark, data_dir, "user_id", "product_id"), f"{out}/_inputs/lines")
+    recs = write_table(collaborative_recommendations(lines, n), f"{out}/recommendations")
+    popular = catalog.product_popularity(lines).orderBy(F.desc("popularity"), F.desc("product_id")).limit(n)
+    scores = evaluate.against_popular(_holdout_baskets(spark, data_dir), recs, lines, popular)
+    row = side_by_side(recs.agg(F.count_distinct("user_id").alias("n_users")), scores)
+    rate = F.try_divide(F.col("n_hits").cast("double"), F.col("n_baskets").cast("double"))
+    return write_table(row.select("n_users", "n_baskets", "n_hits", rate.alias("hit_rate"), "popular_hits", "tail_hits"), f"{out}/report")

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.workspace import cut_lineage
+
 
 def ordered_index(df: DataFrame, order_col: str, index_col: str = "index", partitions: int | None = None) -> DataFrame:
     """Add ``index_col``: the 0-based position of each row in ascending
     ``order_col`` order (``order_col`` unique)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    # Stored: Spark samples new range bounds each time it repeats this shuffle.
+    ranged = cut_lineage(df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
     # Partitions number is bounded by n: the offsets table is tiny.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -53,3 +53,17 @@ def test_signature_hits_are_exact(spark):
     summary = evaluate.hit_summary(evaluate.signature_hits(baskets, recs, sigs)).first()
     assert (summary["n_hits"], summary["n_baskets"]) == (1, 3)
     assert abs(summary["hit_rate"] - 1 / 3) < 1e-12
+
+
+def test_written_lists_are_not_broadcast_by_their_file_size(spark, tmp_path):
+    # Equal lists for all users: a file far smaller than its rows.
+    spark.range(2000).selectExpr("id as user_id", "explode(sequence(1, 36)) as p").selectExpr(
+        "user_id", "concat('P', p) as product_id"
+    ).write.parquet(str(tmp_path / "recs"))
+    recs = spark.read.parquet(str(tmp_path / "recs"))
+    baskets = spark.createDataFrame([(1, 1, ["P1"]), (2, 2, ["P99"]), (9999, 3, ["P1"])],
+                                    "user_id long, order_id long, items array<string>")
+    hits = evaluate.product_hits(baskets, recs)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
+    assert {r["order_id"]: r["hit"] for r in hits.collect()} == {1: True, 2: False, 3: False}

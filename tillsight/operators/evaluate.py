@@ -21,11 +21,21 @@ def _hit_flags(baskets: DataFrame, matched_orders: DataFrame) -> DataFrame:
     ).select("user_id", "order_id", F.coalesce(F.col("hit"), F.lit(False)).alias("hit"))
 
 
+def _recommended(recs: DataFrame, key: str) -> DataFrame:
+    """Distinct ``(user_id, key)`` pairs to join hold-out items with.
+
+    Users of one cohort have the same list, so written lists take a small part of their
+    size in memory. Spark would broadcast them by the size of their files; the hint has
+    them shuffled and merged instead.
+    """
+    return recs.select("user_id", key).distinct().hint("merge")
+
+
 def product_hits(baskets: DataFrame, recs: DataFrame) -> DataFrame:
     """A basket is a hit when one of its products was recommended to its
     user. A semi join on (user, product) finds the matching baskets."""
     items = baskets.select("user_id", "order_id", F.explode("items").alias("product_id"))
-    matched = items.join(recs.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_semi")
+    matched = items.join(_recommended(recs, "product_id"), ["user_id", "product_id"], "left_semi")
     return _hit_flags(baskets, matched)
 
 
@@ -36,7 +46,7 @@ def signature_hits(baskets: DataFrame, recs: DataFrame, signatures: DataFrame) -
     sig = items.join(signatures.select("product_id", "signature"), "product_id").select(
         "user_id", "order_id", "signature"
     )
-    matched = sig.join(recs.select("user_id", "signature").distinct(), ["user_id", "signature"], "left_semi")
+    matched = sig.join(_recommended(recs, "signature"), ["user_id", "signature"], "left_semi")
     return _hit_flags(baskets, matched)
 
 
@@ -47,7 +57,7 @@ def category_hits(baskets: DataFrame, recs: DataFrame, signatures: DataFrame) ->
     cats = items.join(
         signatures.select("product_id", F.explode("categories").alias("category")), "product_id"
     ).select("user_id", "order_id", "category")
-    matched = cats.join(recs.select("user_id", "category").distinct(), ["user_id", "category"], "left_semi")
+    matched = cats.join(_recommended(recs, "category"), ["user_id", "category"], "left_semi")
     return _hit_flags(baskets, matched)
 
 
@@ -100,7 +110,7 @@ def against_popular(baskets: DataFrame, recs: DataFrame, users: DataFrame, popul
     ``tail_hits``, the baskets hit by a recommended product that is not popular."""
     items = baskets.select("user_id", "order_id", F.explode("items").alias("product_id"))
     marked = (
-        items.join(recs.select("user_id", "product_id").distinct().withColumn("_listed", F.lit(True)), ["user_id", "product_id"], "left")
+        items.join(_recommended(recs, "product_id").withColumn("_listed", F.lit(True)), ["user_id", "product_id"], "left")
         .join(popular.select("product_id").withColumn("_popular", F.lit(True)), "product_id", "left")
         .join(users.select("user_id").distinct().withColumn("_known", F.lit(True)), "user_id", "left")
     )

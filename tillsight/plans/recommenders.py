@@ -227,7 +227,7 @@ def cohort_hit_rates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = run_dir(spark, "cohort_hit_rates", out_dir)
     t = training_tables(spark, data_dir, out)
     recs = write_table(_cohort(t), f"{out}/recommendations")
-    served = t.current_cohorts.join(recs.select("user_id").distinct(), "user_id", "left_semi")
+    served = t.current_cohorts.join(recs.select("user_id").distinct().hint("merge"), "user_id", "left_semi")
     hits = evaluate.product_hits(_holdout_baskets(spark, data_dir), recs)
     return write_table(evaluate.hits_by_group(hits, served, DEMOGRAPHICS), f"{out}/report").select(
         "served", *DEMOGRAPHICS, "n_users", "n_baskets", "n_hits", "hit_rate"

@@ -127,9 +127,10 @@ def recommend_by_cohort(
     fill = first_keys(sizes, "signature", n * m)
     ranked = _zero_filled_ranking(cohort_counts, cohorts, list(keys), "signature", "n", fill, n * m)
     walk = budget_walk(ranked, keys, sizes, n, m)
-    picks = walk.join(catalogue.select("signature", "rank", "product_id"), "signature").where(
-        F.col("rank") <= F.col("take")
-    )
+    # No signature gives more than m products: cut to them first, the join does not
+    # look at the rest of a large signature for every cohort.
+    best = catalogue.where(F.col("rank") <= F.lit(m)).select("signature", "rank", "product_id")
+    picks = walk.join(best, "signature").where(F.col("rank") <= F.col("take"))
     w = Window.partitionBy(*keys).orderBy("pref", "rank")
     per_cohort = picks.select(*keys, F.row_number().over(w).cast("int").alias("position"), "product_id")
     return null_safe_join(user_cohorts.select("user_id", *keys), per_cohort, keys).select(

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import md5_rank_key
+from tillsight.operators.draws import draw_products
 from tillsight.operators.profiles import null_safe_join
+from tillsight.workspace import cut_lineage
 
 
 def top_categories(vectors: DataFrame, n: int = 6) -> DataFrame:
@@ -157,7 +158,11 @@ def recommend_mixed(
         ["user_id"], "signature", "n", fill, n * m,
     )
     walk = budget_walk(ranked, ["user_id"], sizes, n, m)
-    walk = walk.withColumn("half", F.floor(F.col("take") / 2).cast("int")).where(F.col("half") > 0)
+    # Both halves and the draw read the walk: stored, it runs once.
+    walk = cut_lineage(
+        walk.withColumn("half", F.floor(F.col("take") / 2).cast("int")).where(F.col("half") > 0)
+        .select("user_id", "pref", "signature", "half")
+    )
     cat = catalogue.select("signature", "rank", "product_id")
     # No signature gives more than m div 2 of either half: filtering the
     # catalogue on that literal first keeps the popular join small.
@@ -165,14 +170,11 @@ def recommend_mixed(
     popular = walk.join(cat.where(F.col("rank") <= F.lit(most)), "signature").where(
         F.col("rank") <= F.col("half")
     ).select("user_id", "pref", "signature", F.lit(1).alias("part"), F.col("rank").alias("r"), "product_id")
-    # The random half must look at every product of the signature (the draw
-    # depends on the user), but the literal bound on the row number lets
-    # Spark keep only the best few per (user, signature) before shuffling.
-    drawn = walk.join(cat, "signature").withColumn("_h", md5_rank_key(seed, "user_id", "signature", "product_id"))
-    wr = Window.partitionBy("user_id", "signature").orderBy("_h")
+    # The random half must look at every product of the signature: the draw
+    # depends on the user.
     random_half = (
-        drawn.withColumn("r", F.row_number().over(wr))
-        .where(F.col("r") <= F.lit(most))
+        draw_products(walk.select("user_id", "signature"), cat, seed, most)
+        .join(walk.select("user_id", "signature", "pref", "half"), ["user_id", "signature"])
         .where(F.col("r") <= F.col("half"))
         .select("user_id", "pref", "signature", F.lit(0).alias("part"), "r", "product_id")
     )

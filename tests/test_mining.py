@@ -136,3 +136,12 @@ def test_long_baskets_paired_in_chunks_match_brute_force(spark):
     for chunk in (1, 2, 5, 11, 256):
         got = {(r["item_a"], r["item_b"]): r["n_baskets"] for r in mining.basket_pair_counts(weighted, chunk).collect()}
         assert got == want, chunk
+
+
+def test_rules_do_not_mine_the_baskets_again(spark):
+    baskets = spark.createDataFrame([(["a", "b"],), (["a", "b", "c"],), (["a"],)], "items array<string>")
+    rules, itemsets, _ = mining.association_rules(baskets, 0.5)
+    for table in (rules, itemsets):
+        assert "FPGrowth" not in table._jdf.queryExecution().toRdd().toDebugString()
+    got = {(tuple(r["antecedent"]), r["consequent"]): r["confidence"] for r in rules.collect()}
+    assert got == {(("a",), "b"): 2 / 3, (("b",), "a"): 1.0}

@@ -176,14 +176,16 @@ def association_rules(
     """Rules X -> y with one-item consequents: ``(antecedent, consequent,
     confidence, support)`` plus the model's itemsets for later joins."""
     n = n_baskets if n_baskets is not None else baskets.count()
-    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n, min_baskets), min_confidence, n_baskets=n)
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.col("confidence").cast("double").alias("confidence"),
-        F.col("support").cast("double").alias("support"),
+    # Stored: the model mines again each time its itemsets or rules are read.
+    itemsets = cut_lineage(frequent_itemsets(baskets, min_support, n, min_baskets))
+    consequents = itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    rules = (
+        consequents.withColumn("antecedent", F.array_except("items", F.array("consequent")))
+        .join(itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_freq")), "antecedent")
+        .withColumn("confidence", F.col("freq").cast("double") / F.col("_freq").cast("double"))
+        .where(F.col("confidence") >= F.lit(min_confidence))
+        .select("antecedent", "consequent", "confidence", (F.col("freq").cast("double") / F.lit(float(n))).alias("support"))
     )
-    itemsets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
     return rules, itemsets, n
 
 

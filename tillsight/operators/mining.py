@@ -1,8 +1,8 @@
 """Frequent patterns and association rules over baskets.
 
 Counting passes (frequent items, frequent pairs) are aggregations with
-map-side combining. Itemsets of any size come from MLlib's distributed
-FP-growth. ``freq(S)`` is always the number of baskets containing every item
+map-side combining. Itemsets of any size are mined from the baskets of their
+rarest item. ``freq(S)`` is always the number of baskets containing every item
 of S; itemsets and antecedents are reported in ascending text order.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.indexing import ordered_index
+from tillsight.operators.itemsets import mine_itemsets
 from tillsight.workspace import cut_lineage
 
 # Product sets must be in this many baskets at least, however small the log.
@@ -106,21 +107,18 @@ def basket_pair_counts(weighted: DataFrame, chunk_size: int = PAIR_CHUNK) -> Dat
     return pairs.groupBy("item_a", "item_b").agg(F.sum("w").alias("n_baskets"))
 
 
-def frequent_pairs(basket_items: DataFrame, frequent: DataFrame, pair_threshold: int = 40,
-                   chunk_size: int = PAIR_CHUNK) -> DataFrame:
+def frequent_pairs(basket_items: DataFrame, frequent: DataFrame, pair_threshold: int = 40) -> DataFrame:
     """Pairs of frequent items found together in more than ``pair_threshold``
-    baskets.
+    baskets: ``(item_a, item_b, n_baskets)``.
 
-    Baskets are first cut to their frequent items (a semi join) and identical
-    cut baskets are counted once with a weight, so a repeated large basket is
-    paired once; long baskets are paired in chunks (:func:`basket_pair_counts`).
+    Baskets are first cut to their frequent items (a semi join) and stored. Pairs are
+    the item sets of size two.
     """
-    kept = basket_items.select("order_id", "product_id").distinct().join(
+    kept = cut_lineage(basket_items.select("order_id", "product_id").distinct().join(
         frequent.select(F.col("item").alias("product_id")).distinct(), "product_id", "left_semi"
-    )
-    cut = kept.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
-    weighted = cut.where(F.size("items") >= 2).groupBy("items").agg(F.count(F.lit(1)).alias("w"))
-    return basket_pair_counts(weighted, chunk_size).where(F.col("n_baskets") > pair_threshold)
+    ).select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
+    pairs = mine_itemsets(kept, pair_threshold + 1, largest=2).where(F.size("items") == 2)
+    return pairs.select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), F.col("freq").alias("n_baskets"))
 
 
 def item_basket_counts(basket_items: DataFrame) -> DataFrame:
@@ -159,14 +157,21 @@ def fit_fpgrowth(baskets: DataFrame, min_count: int, min_confidence: float = 0.1
     return model, n
 
 
+def itemsets_in(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Item sets of any size in at least ``min_count`` baskets: ``(items, freq)``.
+    ``baskets`` is a stored table with the distinct ``items`` of each basket."""
+    # Numbered before the items are split: Spark would number the lines otherwise.
+    numbered = baskets.select("items").withColumn("basket", F.monotonically_increasing_id())
+    return mine_itemsets(numbered.select("basket", F.explode("items").alias("item")), min_count)
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_support: float = 0.0001, n_baskets: int | None = None, min_baskets: int = 1
 ) -> DataFrame:
     """Item sets of any size in at least ``min_support`` of the baskets and in
     at least ``min_baskets`` of them."""
     n = n_baskets if n_baskets is not None else baskets.count()
-    model, _ = fit_fpgrowth(baskets, min_count_for(min_support, n, min_baskets), n_baskets=n)
-    return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    return itemsets_in(baskets, min_count_for(min_support, n, min_baskets))
 
 
 def association_rules(

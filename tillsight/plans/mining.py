@@ -13,7 +13,7 @@ from tillsight.workspace import cut_lineage
 
 
 def _cached_baskets(df: DataFrame) -> DataFrame:
-    """FP-growth and the basket count both read the baskets: materialise them
+    """Mining and the basket count both read the baskets: materialise them
     once in the shared checkpoint folder so order numbering runs once and a
     lost executor recomputes from the stored table."""
     return cut_lineage(df)
@@ -67,9 +67,7 @@ def itemsets_by_suffix(spark: SparkSession, data_dir: str, min_count: int = 100)
     """Product sets in at least ``min_count`` baskets, filed under their least
     frequent item."""
     b = _cached_baskets(inputs.train_baskets(spark, data_dir))
-    n = b.count()
-    model, _ = mining.fit_fpgrowth(b, min_count, n_baskets=n)
-    sets = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    sets = cut_lineage(mining.itemsets_in(b, min_count))
     counts = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
     return mining.itemsets_by_suffix(sets, counts)
 

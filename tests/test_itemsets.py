@@ -3,7 +3,7 @@
 import pytest
 
 from test_mining import TOY_A, TOY_B, brute_force
-from tillsight.operators.itemsets import mine_itemsets
+from tillsight.operators.itemsets import count_itemsets, mine_itemsets
 
 
 @pytest.mark.parametrize("baskets,least,largest,per_group", [
@@ -16,3 +16,13 @@ def test_items_in_many_baskets_are_mined_in_several_groups(spark, baskets, least
     expected = {items: n for items, n in brute_force(baskets, least).items() if len(items) <= largest}
     assert {tuple(r["items"]): r["freq"] for r in got} == expected
     assert len(got) == len(expected)
+
+
+@pytest.mark.parametrize("per_group", [1, 3, 100])
+def test_given_sets_are_counted_without_a_row_per_set_and_basket(spark, per_group):
+    lines = spark.createDataFrame([(i, item) for i, basket in enumerate(TOY_A) for item in basket], "basket long, item string")
+    wanted = ["p", "ps", "qrs", "pqrs", "qt", "pz", "z", "pqt"]
+    sets = spark.createDataFrame([(list(s),) for s in wanted], "items array<string>")
+    got = {"".join(r["items"]): r["freq"] for r in count_itemsets(lines, sets, per_group).collect()}
+    expected = {s: sum(set(s) <= set(basket) for basket in TOY_A) for s in wanted}
+    assert got == {s: n for s, n in expected.items() if n}

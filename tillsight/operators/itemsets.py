@@ -27,6 +27,7 @@ from tillsight.workspace import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASKETS_PER_GROUP = 250_000
+ROW = "first int, rest array<int>, freq long"
 SETS = pa.schema([("first", pa.int32()), ("rest", pa.list_(pa.int32())), ("freq", pa.int64())])
 
 
@@ -78,50 +79,75 @@ def _recount(rows: pa.Table, sets: pa.Table) -> pa.Table:
     return _table(sets["first"][0].as_py(), out)
 
 
-def mine_itemsets(lines: DataFrame, least: int, largest: int = sys.maxsize, per_group: int = BASKETS_PER_GROUP) -> DataFrame:
-    """Every set of up to ``largest`` items that ``least`` or more baskets hold: ``(items,
-    freq)``, items ascending. ``lines`` is a stored table with a row ``(basket, item)`` for
-    each distinct item of a basket."""
+def _number_items(lines: DataFrame, least: int) -> DataFrame:
+    """``(item, n, code)``: items in ``least`` or more baskets, numbered from the rarest."""
     counts = lines.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    coded = cut_lineage(ordered_index(counts.withColumn("_place", F.struct("n", "item")), "_place", "code").drop("_place"))
-    singles = coded.select(F.array("item").alias("items"), F.col("n").alias("freq"))
-    if largest == 1:
-        return singles
+    return cut_lineage(ordered_index(counts.withColumn("_place", F.struct("n", "item")), "_place", "code").drop("_place"))
 
+
+def _deal_baskets(lines: DataFrame, coded: DataFrame, per_group: int) -> tuple[DataFrame, int, int]:
+    """``(first, group, rest)``: for each item of a basket the more frequent ones beside it.
+    Items from the returned code on are dealt out to the returned number of groups."""
     large = coded.where(F.col("n") > per_group).agg(F.min("code"), F.max("n")).first()
-    from_code, groups = (large[0], -(-large[1] // per_group)) if large[1] else (None, 1)
-    codes = F.col("codes")
-    beside = F.transform(codes, lambda c, i: F.struct(c.alias("first"), F.slice(codes, i + 2, F.size(codes)).alias("rest")))
+    from_code, groups = (large[0], -(-large[1] // per_group)) if large[1] else (0, 1)
+    beside = F.transform("codes", lambda c, i: F.struct(c.alias("first"), F.slice("codes", i + 2, F.size("codes")).alias("rest")))
     rows = (
         lines.join(coded.select("item", "code"), "item")
         .groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .select("basket", F.inline(beside)).where(F.size("rest") > 0)
     )
-    if groups > 1:
-        group = F.when(F.col("first") >= from_code, F.pmod(F.xxhash64("basket"), F.lit(groups))).otherwise(0)
-        rows = cut_lineage(rows.select("first", group.cast("int").alias("group"), "rest"))
-    else:
-        rows = rows.select("first", F.lit(0).alias("group"), "rest")
+    group = F.when(F.col("first") >= from_code, F.pmod(F.xxhash64("basket"), F.lit(groups))).otherwise(0)
+    return rows.select("first", group.cast("int").alias("group"), "rest"), from_code, groups
+
+
+def _count_in_groups(rows: DataFrame, sets: DataFrame, groups: int) -> DataFrame:
+    """``(first, rest, freq)``: the baskets of all groups that hold each of the distinct ``sets``."""
+    dealt = sets.select("first", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "rest")
+    counted = rows.groupBy("first", "group").cogroup(dealt.groupBy("first", "group")).applyInArrow(_recount, ROW)
+    return counted.groupBy("first", "rest").agg(F.sum("freq").alias("freq"))
+
+
+def mine_itemsets(lines: DataFrame, least: int, largest: int = sys.maxsize, per_group: int = BASKETS_PER_GROUP) -> DataFrame:
+    """Every set of up to ``largest`` items that ``least`` or more baskets hold: ``(items,
+    freq)``, items ascending. ``lines`` is a stored table with a row ``(basket, item)`` for
+    each distinct item of a basket."""
+    coded = _number_items(lines, least)
+    singles = coded.select(F.array("item").alias("items"), F.col("n").alias("freq"))
+    rows, from_code, groups = _deal_baskets(lines, coded, per_group)
+    rows = cut_lineage(rows) if groups > 1 else rows
 
     def mine(rows: pa.Table) -> pa.Table:
         first = rows["first"][0].as_py()
-        enough = -(-least // groups) if groups > 1 and first >= from_code else least
+        enough = -(-least // groups) if first >= from_code else least
         out: list = []
         _grow(*_basket_bits(rows["rest"], enough), enough, largest - 1, [], out)
         return _table(first, out)
 
-    schema = "first int, rest array<int>, freq long"
-    found = rows.groupBy("first", "group").applyInArrow(mine, schema)
+    found = rows.groupBy("first", "group").applyInArrow(mine, ROW)
     if groups > 1:
-        found = cut_lineage(found)
-        candidates = found.where(F.col("first") >= from_code).select("first", "rest").distinct()
-        dealt = candidates.select("first", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "rest")
-        wide = rows.where(F.col("first") >= from_code).groupBy("first", "group")
-        counted = wide.cogroup(dealt.groupBy("first", "group")).applyInArrow(_recount, schema)
-        counted = counted.groupBy("first", "rest").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= least)
-        found = found.where(F.col("first") < from_code).unionByName(counted)
+        found, dealt_out = cut_lineage(found), F.col("first") >= from_code
+        counted = _count_in_groups(rows.where(dealt_out), found.where(dealt_out).select("first", "rest").distinct(), groups)
+        found = found.where(~dealt_out).unionByName(counted.where(F.col("freq") >= least))
 
     sets = found.select(F.concat(F.array("first"), "rest").alias("codes"), "freq")
     named = sets.select("codes", "freq", F.explode("codes").alias("code")).join(coded.select("code", "item"), "code")
     larger = named.groupBy("codes", "freq").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return singles.unionByName(larger.select("items", "freq"))
+
+
+def count_itemsets(lines: DataFrame, sets: DataFrame, per_group: int = BASKETS_PER_GROUP) -> DataFrame:
+    """In how many baskets each of the distinct ``items`` of ``sets`` is: ``(items, freq)``,
+    without the sets that no basket holds. ``lines`` is as in :func:`mine_itemsets`."""
+    coded = _number_items(lines, 1)
+    rows, _, groups = _deal_baskets(lines, coded, per_group)
+    wanted = (
+        sets.select("items", F.explode("items").alias("item")).join(coded, "item")
+        .groupBy("items").agg(F.sort_array(F.collect_list(F.struct("code", "n"))).alias("found"))
+        .where(F.size("found") == F.size("items"))
+        .select("items", F.col("found")[0]["code"].alias("first"), F.col("found")[0]["n"].alias("n"),
+                F.expr("slice(found.code, 2, size(found))").alias("rest"))
+    )
+    wanted = cut_lineage(wanted)
+    larger = wanted.where(F.size("rest") > 0)
+    counted = larger.join(_count_in_groups(rows, larger, groups), ["first", "rest"]).where(F.col("freq") > 0)
+    return wanted.where(F.size("rest") == 0).select("items", F.col("n").alias("freq")).unionByName(counted.select("items", "freq"))

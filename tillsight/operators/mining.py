@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.indexing import ordered_index
-from tillsight.operators.itemsets import mine_itemsets
+from tillsight.operators.itemsets import count_itemsets, mine_itemsets
 from tillsight.workspace import cut_lineage
 
 # Product sets must be in this many baskets at least, however small the log.
@@ -157,12 +157,17 @@ def fit_fpgrowth(baskets: DataFrame, min_count: int, min_confidence: float = 0.1
     return model, n
 
 
+def _numbered_lines(baskets: DataFrame) -> DataFrame:
+    """``(basket, item)`` rows of a stored table of baskets."""
+    # Numbered before the items are split: Spark would number the lines otherwise.
+    numbered = baskets.select("items").withColumn("basket", F.monotonically_increasing_id())
+    return numbered.select("basket", F.explode("items").alias("item"))
+
+
 def itemsets_in(baskets: DataFrame, min_count: int) -> DataFrame:
     """Item sets of any size in at least ``min_count`` baskets: ``(items, freq)``.
     ``baskets`` is a stored table with the distinct ``items`` of each basket."""
-    # Numbered before the items are split: Spark would number the lines otherwise.
-    numbered = baskets.select("items").withColumn("basket", F.monotonically_increasing_id())
-    return mine_itemsets(numbered.select("basket", F.explode("items").alias("item")), min_count)
+    return mine_itemsets(_numbered_lines(baskets), min_count)
 
 
 def frequent_itemsets(
@@ -231,31 +236,22 @@ def with_antecedent_freq(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
 def recheck_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
     """How rules do on other baskets than those they were mined from.
 
-    ``baskets`` has the distinct ``items`` of each basket. Equal baskets are
-    counted once with a weight, and each rule only looks at the baskets that
-    hold the rarest item of its antecedent. Rules that no basket fits stay, with
-    zero counts and null confidence and interest.
+    ``baskets`` has the distinct ``items`` of each basket. Each antecedent, alone and
+    with its consequent, is counted once in the baskets of its rarest item. Rules that
+    no basket fits stay, with zero counts and null confidence and interest.
     """
-    sets = cut_lineage(
-        baskets.select(F.sort_array("items").alias("items")).groupBy("items").agg(F.count(F.lit(1)).alias("w"))
-    )
-    n = sets.agg(F.sum("w")).first()[0]
-    by_item = sets.select("items", "w", F.explode("items").alias("item"))
-    singles = by_item.groupBy("item").agg(F.sum("w").alias("n"))
-    rarest = (
-        rules.select("antecedent", "consequent", F.explode("antecedent").alias("item"))
-        .join(singles, "item", "left")
-        .groupBy("antecedent", "consequent")
-        .agg(F.min_by("item", F.coalesce("n", F.lit(0))).alias("item"))
-    )
+    stored = cut_lineage(baskets.select("items"))
+    n = stored.count()
+    lines = _numbered_lines(stored)
+    singles = lines.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    whole = F.array_sort(F.concat("antecedent", F.array("consequent")))
+    sets = rules.select(F.explode(F.array(F.array_sort("antecedent"), whole)).alias("items")).distinct()
+    freq = cut_lineage(count_itemsets(lines, sets))
     counts = (
-        rarest.join(by_item, "item")
-        .where(F.size(F.array_except("antecedent", "items")) == 0)
-        .groupBy("antecedent", "consequent")
-        .agg(
-            F.sum("w").alias("_antecedent"),
-            F.sum(F.when(F.array_contains("items", F.col("consequent")), F.col("w")).otherwise(0)).alias("_both"),
-        )
+        rules.select("antecedent", "consequent", F.array_sort("antecedent").alias("items"), whole.alias("whole"))
+        .join(freq.withColumnRenamed("freq", "_antecedent"), "items")
+        .join(freq.select(F.col("items").alias("whole"), F.col("freq").alias("_found")), "whole", "left")
+        .select("antecedent", "consequent", "_antecedent", F.coalesce("_found", F.lit(0)).alias("_both"))
     )
     share = F.coalesce("n", F.lit(0)) / F.lit(float(n or 1))
     return (

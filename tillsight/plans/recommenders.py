@@ -107,11 +107,12 @@ class TrainingTables:
     current_cohorts: DataFrame
 
 
-def training_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> TrainingTables:
+def training_tables(spark: SparkSession, data_dir: str, out: str | None = None, all_recommenders: bool = False) -> TrainingTables:
     """Derive all recommender inputs from one copy of the distinct training
     lines. With ``out`` the lines, baskets and catalogue are written there
     first, so several recommenders share one de-duplication and one order
-    numbering instead of each recomputing them."""
+    numbering instead of each recomputing them. ``all_recommenders`` also writes
+    the counts that only some of them share."""
     keys = list(DEMOGRAPHICS)
     lines = inputs.train_lines(spark, data_dir, "user_id", "product_id", *keys, *_SLOTS)
     if out:
@@ -127,10 +128,14 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None)
     if out:
         cat = write_table(cat, f"{out}/_inputs/catalogue")
     user_counts = profiles.user_signature_counts(items, sigs)
+    vectors = profiles.user_category_vectors(lines)
+    if out and all_recommenders:
+        user_counts = write_table(user_counts, f"{out}/_inputs/user_signature_counts")
+        vectors = write_table(vectors, f"{out}/_inputs/user_category_vectors")
     members = profiles.cohort_membership(lines, keys)
     return TrainingTables(
         users=lines.select("user_id").distinct(),
-        vectors=profiles.user_category_vectors(lines),
+        vectors=vectors,
         bestsellers=catalog.category_bestsellers(catalog.category_line_counts(lines), 3),
         signatures=sigs,
         catalogue=cat,
@@ -246,7 +251,7 @@ def export_recommendation_text(spark: SparkSession, data_dir: str, out_dir: str
     """Write the lists of all recommenders as text, one line per user, and read
     them back into typed lists. Returns the lines as they were read."""
     out = run_dir(spark, "recommendation_text", out_dir)
-    t = training_tables(spark, data_dir, out)
+    t = training_tables(spark, data_dir, out, all_recommenders=True)
     rows = None
     for name, (build, kind) in RECOMMENDERS.items():
         item, item_type, sep = LIST_LAYOUTS[kind]
@@ -263,7 +268,7 @@ def recommender_comparison(spark: SparkSession, data_dir: str, out_dir: str | No
     """All five recommenders scored on the same hold-out baskets, built and
     written once."""
     out = run_dir(spark, "recommender_comparison", out_dir)
-    t = training_tables(spark, data_dir, out)
+    t = training_tables(spark, data_dir, out, all_recommenders=True)
     baskets = write_table(_holdout_baskets(spark, data_dir), f"{out}/holdout_baskets")
     rows = None
     for name, (build, kind) in RECOMMENDERS.items():

@@ -37,17 +37,17 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: in
     local = assign_order_ids(lines).persist()
     first = local.agg(F.min_by("user_id", "line_id").alias("user_id"), F.max("order_id").alias("orders")).first()
     offset = 0 if head is None else head["order_id"] - int(first["user_id"] == head["user_id"])
-    merged = local.groupBy((F.col("order_id") + F.lit(offset)).cast("bigint").alias("order_id")).agg(
-        F.first("user_id").alias("user_id"),
-        F.collect_set("product_id").alias("items"),
-        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.max("line_id").alias("last_line_id"),
+    items = local.select(
+        (F.col("order_id") + F.lit(offset)).cast("bigint").alias("order_id"), "user_id", "product_id",
+        F.lit(1).cast("bigint").alias("n_lines"), F.col("line_id").alias("last_line_id"),
     )
     if before is not None:
-        merged = merged.unionByName(before.select(*BASKET))
-    merged = merged.groupBy("order_id").agg(
+        # The open order joins in as its items; the first of them stands for all of its lines.
+        held = before.select("order_id", "user_id", F.posexplode("items").alias("_at", "product_id"), "n_lines", "last_line_id")
+        items = items.unionByName(held.withColumn("n_lines", F.when(F.col("_at") == 0, F.col("n_lines")).otherwise(0)).drop("_at"))
+    merged = items.groupBy("order_id").agg(
         F.first("user_id").alias("user_id"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.sort_array(F.collect_set("product_id")).alias("items"),
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.max("last_line_id").alias("last_line_id"),
     )

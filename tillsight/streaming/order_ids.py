@@ -52,8 +52,11 @@ def number_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     lines = batch.select("line_id", "user_id", "product_id")
     if last_line is not None:
         # Lines at or before the last one numbered are copies, or new lines that came too late for an order.
-        known = read_batches_before(spark, orders_root, batch_id).select("line_id")
-        late = lines.where(F.col("line_id") <= F.lit(last_line)).join(known, "line_id", "left_anti")
+        late = lines.where(F.col("line_id") <= F.lit(last_line))
+        # Numbered lines before the first of these need not be looked at.
+        first = late.agg(F.min("line_id")).first()[0]
+        known = read_batches_before(spark, orders_root, batch_id).where(F.col("line_id") >= F.lit(first)).select("line_id")
+        late = late.join(known, "line_id", "left_anti")
         late.write.mode("overwrite").parquet(batch_path(f"{out}/late_lines", batch_id))
         lines = lines.where(F.col("line_id") > F.lit(last_line))
     local = assign_order_ids(lines).persist()

@@ -97,6 +97,19 @@ def test_hourly_sales_counts_late_lines_once(spark, tmp_path):
     }
 
 
+def test_hourly_sales_read_each_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    batch = spark.createDataFrame(ARRIVALS[0], PURCHASE_SCHEMA).select("logged_at", "user_id", "purchase")
+    hourly_sales.apply_batch(spark, batch.mapInPandas(counted, batch.schema), 0, str(tmp_path / "out"))
+    assert read.value == len(ARRIVALS[0])
+
+
 def test_unseen_product_alerts_once(spark, tmp_path):
     train = spark.createDataFrame([line(1, 1, "P1", 0)], PURCHASE_SCHEMA)
     src, out, ckpt = str(tmp_path / "h"), str(tmp_path / "o"), str(tmp_path / "c")

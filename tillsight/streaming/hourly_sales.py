@@ -41,10 +41,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     )
     # Partials are stored by batch, then by day: a replay overwrites its own
     # batch, and rebuilding a day reads only that day's files.
-    partial.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(
-        batch_path(partial_root, batch_id)
-    )
-    days = [r[0] for r in partial.select(F.to_date("window_start")).distinct().collect()]
+    stored = batch_path(partial_root, batch_id)
+    partial.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(stored)
+    # Read back: asking the batch again would remove its copies a second time.
+    written = spark.read.schema("window_start timestamp, day date").parquet(stored)
+    days = [r[0] for r in written.select(F.to_date("window_start")).distinct().collect()]
     if not days:
         return
     touched = spark.read.parquet(partial_root).where(F.col("day").isin(days)).drop("day")

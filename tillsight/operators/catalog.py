@@ -68,7 +68,8 @@ def distinct_keys(df: DataFrame, col: str) -> DataFrame:
 def distinct_categories(lines: DataFrame) -> DataFrame:
     """Categories found in any slot, with the number of lines carrying each
     (a line counts once per category)."""
-    per_line = explode_categories(lines).select("line_id", "category").distinct()
+    slots = F.array_distinct(F.array("category_1", "category_2", "category_3"))
+    per_line = lines.select(F.explode(slots).alias("category")).where(F.col("category").isNotNull())
     return per_line.groupBy("category").agg(F.count(F.lit(1)).alias("n_lines"))
 
 

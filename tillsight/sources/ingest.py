@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import AGE_BANDS, CITY_CATEGORIES, GENDERS, MAX_OCCUPATION, STAY_VALUES
-from tillsight.sources.logs import CATEGORY_SLOTS
+from tillsight.sources.logs import CATEGORY_SLOTS, distinct_lines
 
 
 def normalised_gender(col: Column) -> Column:
@@ -46,8 +46,7 @@ def validation_reasons(df: DataFrame) -> Column:
 
 def check(raw: DataFrame) -> DataFrame:
     """Distinct lines with the ``reasons`` array of failed checks."""
-    # Copies are identical rows, so a hash-based distinct removes them.
-    lines = raw.distinct()
+    lines = distinct_lines(raw, *raw.columns)
     return lines.withColumn("reasons", validation_reasons(lines))
 
 

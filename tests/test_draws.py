@@ -1,6 +1,7 @@
 """Seeded draws against a plain sort of digests."""
 
 import hashlib
+from types import SimpleNamespace
 
 from tillsight.operators import draws
 
@@ -16,6 +17,16 @@ def test_smallest_digests_match_hashlib():
         assert draws.smallest_digests(prefixes, products, 3) == [_plain(p, products, 3) for p in prefixes]
 
 
+def test_small_signatures_are_not_hashed_one_by_one(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(draws, "hashlib", SimpleNamespace(md5=lambda text: hashed.append(text) or hashlib.md5(text)))
+    products = [b"P%d" % (i * 7919) for i in range(200)]
+    prefixes = [b"191:%d:5,8:" % user for user in range(95, 1105)]
+    monkeypatch.setattr(draws, "MESSAGES", 1000)
+    assert draws.smallest_digests(prefixes, products, 3) == [_plain(p, products, 3) for p in prefixes]
+    assert len(hashed) < 4 * len(prefixes)
+
+
 def test_draws_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(draws, "PRODUCTS_PER_BLOCK", 7)
     monkeypatch.setattr(draws, "USERS_PER_BLOCK", 2)

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USERS_PER_BLOCK = 512
-PRODUCTS_PER_BLOCK = 8192
+PRODUCTS_PER_BLOCK = 65_536
+# Digests computed at a time: their numbers stay in the processor's cache.
+MESSAGES = 32_768
 # Fewer products than this are hashed one by one.
-FEW = 512
+FEW = 24
 
 _SHIFTS = [s for four in ((7, 12, 17, 22), (5, 9, 14, 20), (4, 11, 16, 23), (6, 10, 15, 21)) for s in four * 4]
 _SINES = [int(abs(math.sin(i + 1)) * 2**32) for i in range(64)]
@@ -85,26 +87,68 @@ def _block_words(products: list[bytes], start: int) -> list:
     return [w if (w != w[0]).any() else w[0] for w in words]
 
 
+def _first_words(prefixes: list[bytes], words: list, n: int) -> np.ndarray:
+    """The first 32 bits of the MD5 of each prefix with each of ``n`` products: a row per
+    prefix. The prefixes are equally long, ``words`` come from :func:`_block_words`."""
+    heads = np.frombuffer(b"".join(p + b"\0" * (-len(p) % 4) for p in prefixes), "<u4").reshape(len(prefixes), -1)
+    words = [np.broadcast_to(w, n) if np.ndim(w) else w for w in words]
+    both = []
+    for j, w in enumerate(words):
+        head = heads[:, j] if j < heads.shape[1] else np.zeros(1, np.uint32)
+        if (head == head[0]).all():
+            w = w | head[0]
+            both.append(np.tile(w, len(prefixes)) if np.ndim(w) and len(prefixes) > 1 else w)
+        else:
+            both.append((head[:, None] | np.broadcast_to(w, n)).ravel())
+    if not any(np.ndim(w) for w in both):
+        both[0] = np.full(len(prefixes) * n, both[0], np.uint32)
+    return first_md5_words(both).reshape(len(prefixes), n)
+
+
+def _candidates(first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` smallest values of each row, and of those equal to the last."""
+    n = first.shape[1]
+    # Values are spread evenly: nearly always more than k of a row are below this limit.
+    limit = min(2**32 - 1, 2**32 * (4 * k + 16) // n)
+    rows, columns = np.nonzero(first <= np.uint32(limit))
+    found = np.bincount(rows, minlength=len(first))
+    if (found < k).any():
+        rows, columns = np.divmod(np.arange(first.size), n)
+        found = np.full(len(first), n)
+    values = first[rows, columns]
+    order = np.lexsort((values, rows))
+    rows, columns, values = rows[order], columns[order], values[order]
+    last = values[np.cumsum(found) - found + np.minimum(found, k) - 1]
+    kept = values <= last[rows]
+    return rows[kept], columns[kept]
+
+
 def smallest_digests(prefixes: list[bytes], products: list[bytes], k: int) -> list[list[tuple[str, int]]]:
     """For each prefix, the ``k`` smallest ``(hex MD5 of prefix + product, index)``."""
-    blocks: dict = {}
-    out = []
-    for prefix in prefixes:
-        start = len(prefix)
-        if start not in blocks:
-            short = [i for i, p in enumerate(products) if start + len(p) <= 55]
-            short = short if len(short) >= max(FEW, k) else []
-            rest = sorted(set(range(len(products))) - set(short))
-            blocks[start] = np.array(short), rest, _block_words([products[i] for i in short], start) if short else None
-        short, wanted, words = blocks[start]
-        if words:
-            words = list(words)
-            for j, w in enumerate(np.frombuffer(prefix + b"\0" * (-start % 4), "<u4")):
-                words[j] = words[j] | w
-            first = first_md5_words(words)
-            wanted = wanted + short[first <= np.partition(first, k - 1)[k - 1]].tolist()
-        out.append(heapq.nsmallest(k, [(hashlib.md5(prefix + products[i]).hexdigest(), i) for i in wanted]))
-    return out
+    wanted: list[list[int]] = [[] for _ in prefixes]
+    by_length: dict[int, list[int]] = {}
+    for i, prefix in enumerate(prefixes):
+        by_length.setdefault(len(prefix), []).append(i)
+    for start, same in by_length.items():
+        short = [i for i, p in enumerate(products) if start + len(p) <= 55]
+        short = short if len(short) >= FEW else []
+        for i in same if len(short) < len(products) else ():
+            wanted[i] += sorted(set(range(len(products))) - set(short))
+        if not short:
+            continue
+        places = np.array(short)
+        parts = [short[i:i + MESSAGES] for i in range(0, len(short), MESSAGES)]
+        words = [(_block_words([products[i] for i in part], start), len(part)) for part in parts]
+        step = max(1, MESSAGES // len(short))
+        for at in range(0, len(same), step):
+            some = same[at:at + step]
+            first = np.hstack([_first_words([prefixes[i] for i in some], w, n) for w, n in words])
+            for row, column in zip(*(x.tolist() for x in _candidates(first, k))):
+                wanted[some[row]].append(int(places[column]))
+    return [
+        heapq.nsmallest(k, [(hashlib.md5(prefix + products[i]).hexdigest(), i) for i in found])
+        for prefix, found in zip(prefixes, wanted)
+    ]
 
 
 def draw_products(wanted: DataFrame, catalogue: DataFrame, seed: int, most: int) -> DataFrame:

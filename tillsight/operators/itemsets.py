@@ -8,6 +8,10 @@ a frequent one few items above it, which keeps the groups small.
 An item in very many baskets has them dealt out to several groups. A set in ``least``
 baskets is in ``least / groups`` baskets of one group at least: the sets found that way
 are candidates, which a second pass counts in all groups.
+
+Sets that a good share of all baskets must hold are few. Then whole baskets are dealt out
+to groups, each group finds its candidates of any rarest item, and the same second pass
+counts them: no basket is copied for each of its items.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from tillsight.workspace import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASKETS_PER_GROUP = 250_000
+# From this share of all baskets on, sets are looked for in groups of whole baskets.
+LARGE_SHARE = 0.005
 ROW = "first int, rest array<int>, freq long"
 SETS = pa.schema([("first", pa.int32()), ("rest", pa.list_(pa.int32())), ("freq", pa.int64())])
 
@@ -107,12 +113,31 @@ def _count_in_groups(rows: DataFrame, sets: DataFrame, groups: int) -> DataFrame
     return counted.groupBy("first", "rest").agg(F.sum("freq").alias("freq"))
 
 
-def mine_itemsets(lines: DataFrame, least: int, largest: int = sys.maxsize, per_group: int = BASKETS_PER_GROUP) -> DataFrame:
-    """Every set of up to ``largest`` items that ``least`` or more baskets hold: ``(items,
-    freq)``, items ascending. ``lines`` is a stored table with a row ``(basket, item)`` for
-    each distinct item of a basket."""
-    coded = _number_items(lines, least)
-    singles = coded.select(F.array("item").alias("items"), F.col("n").alias("freq"))
+def _mine_whole_baskets(lines: DataFrame, coded: DataFrame, least: int, largest: int, groups: int) -> DataFrame:
+    """``(codes, freq)``: the sets of two to ``largest`` items, found in ``groups`` groups of whole baskets."""
+    # No item is set apart as the first one: a set is all in ``rest``.
+    rows = (
+        lines.join(coded.select("item", "code"), "item")
+        .groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest")).where(F.size("rest") > 1)
+        .select(F.lit(-1).alias("first"), F.pmod(F.xxhash64("basket"), F.lit(groups)).cast("int").alias("group"), "rest")
+    )
+    rows = cut_lineage(rows) if groups > 1 else rows
+    enough = -(-least // groups)
+
+    def mine(rows: pa.Table) -> pa.Table:
+        out: list = []
+        _grow(*_basket_bits(rows["rest"], enough), enough, largest, [], out)
+        return _table(-1, [(found, n) for found, n in out if len(found) > 1])
+
+    found = rows.groupBy("first", "group").applyInArrow(mine, ROW)
+    if groups > 1:
+        candidates = cut_lineage(found.select("first", "rest").distinct())
+        found = _count_in_groups(rows, candidates, groups).where(F.col("freq") >= least)
+    return found.select(F.col("rest").alias("codes"), "freq")
+
+
+def _mine_by_rarest_item(lines: DataFrame, coded: DataFrame, least: int, largest: int, per_group: int) -> DataFrame:
+    """``(codes, freq)``: the sets of two to ``largest`` items, found in the baskets of their rarest item."""
     rows, from_code, groups = _deal_baskets(lines, coded, per_group)
     rows = cut_lineage(rows) if groups > 1 else rows
 
@@ -128,8 +153,21 @@ def mine_itemsets(lines: DataFrame, least: int, largest: int = sys.maxsize, per_
         found, dealt_out = cut_lineage(found), F.col("first") >= from_code
         counted = _count_in_groups(rows.where(dealt_out), found.where(dealt_out).select("first", "rest").distinct(), groups)
         found = found.where(~dealt_out).unionByName(counted.where(F.col("freq") >= least))
+    return found.select(F.concat(F.array("first"), "rest").alias("codes"), "freq")
+
 
-    sets = found.select(F.concat(F.array("first"), "rest").alias("codes"), "freq")
+def mine_itemsets(lines: DataFrame, least: int, largest: int = sys.maxsize, per_group: int = BASKETS_PER_GROUP) -> DataFrame:
+    """Every set of up to ``largest`` items that ``least`` or more baskets hold: ``(items,
+    freq)``, items ascending. ``lines`` is a stored table with a row ``(basket, item)`` for
+    each distinct item of a basket."""
+    coded = _number_items(lines, least)
+    singles = coded.select(F.array("item").alias("items"), F.col("n").alias("freq"))
+    # About right is enough: it decides how the sets are found, not which.
+    n = lines.agg(F.approx_count_distinct("basket")).first()[0]
+    if least >= LARGE_SHARE * n:
+        sets = _mine_whole_baskets(lines, coded, least, largest, max(1, -(-n // per_group)))
+    else:
+        sets = _mine_by_rarest_item(lines, coded, least, largest, per_group)
     named = sets.select("codes", "freq", F.explode("codes").alias("code")).join(coded.select("code", "item"), "code")
     larger = named.groupBy("codes", "freq").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return singles.unionByName(larger.select("items", "freq"))

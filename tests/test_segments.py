@@ -112,6 +112,16 @@ def test_sparse_broadcast_and_join_rounds_agree(spark, sf001):
     assert ea.keys() == eb.keys() and all(np.isclose(ea[x], eb[x]) for x in ea)
 
 
+def test_sparse_centroids_take_four_bytes_a_product(spark, monkeypatch):
+    def join(*_):
+        raise AssertionError("the centroids were joined, though they fit")
+
+    monkeypatch.setattr(segments, "kmeans_sparse_join", join)
+    items = spark.createDataFrame([(u, f"P{u * i % 7}") for u in range(1, 30) for i in range(1, 5)], "user_id long, product_id string")
+    res = segments.kmeans_sparse(items, 3, 191, max_matrix_bytes=4 * 3 * 7)
+    assert res.converged and res.assignment.count() == 29
+
+
 def test_sparse_empty_clusters_keep_their_centroids(spark):
     # Three made-up users with the same two products: all seeds coincide, ties
     # send everyone to cluster 0, and clusters 1 and 2 stay empty.

@@ -15,17 +15,19 @@ k new centroids reach the driver.
 Sparse product vectors: users are never densified; the distance is
 ``|x| - 2 * sum(c[p] for p in x) + |c|^2``. When the k x products centroid
 matrix is small enough it is broadcast and each round is one pass over
-per-user product lists; otherwise centroids are a long table
+per-user product lists, in which only users who change their cluster send
+their products on; otherwise centroids are a long table
 ``(cluster, product_id, value)`` joined on product.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,9 @@ from tillsight.functions.columns import md5_rank_key
 from tillsight.operators.indexing import ordered_index
 from tillsight.workspace import cut_lineage
 
+# The task functions travel with the job: executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def seed_users(users: DataFrame, k: int, seed: int) -> DataFrame:
     """The ``k`` users with the smallest seeded MD5, numbered 0..k-1 in that
@@ -281,7 +286,7 @@ class SparseResult:
     converged: bool
 
 
-# Largest k x products centroid matrix (8-byte entries) shipped to the
+# Largest k x products centroid matrix (4-byte entries) shipped to the
 # executors as a broadcast; above it the join-based rounds run instead.
 MAX_CENTROID_MATRIX_BYTES = 256 * 1024 * 1024
 
@@ -299,43 +304,54 @@ def kmeans_sparse(user_items: DataFrame, k: int = 20, seed: int = 191, max_iter:
     items = cut_lineage(user_items.select("user_id", "product_id").distinct())
     index = cut_lineage(ordered_index(items.select("product_id").distinct(), "product_id", "index"))
     n_products = index.count()
-    if k * n_products * 8 <= max_matrix_bytes:
+    if k * n_products * 4 <= max_matrix_bytes:
         return kmeans_sparse_broadcast(items, index, n_products, k, seed, max_iter)
     return kmeans_sparse_join(items, k, seed, max_iter)
 
 
-def _sparse_nearest(bc_centroids, csq):
+def _squares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``|c|^2`` of each centroid, one row at a time."""
+    return np.array([((row / size) ** 2).sum() for row, size in zip(counts, sizes)])
+
+
+def _sparse_nearest(bc_centroids):
     """A task-side function scoring users given as product-index arrays
-    against the broadcast ``k x P`` centroid matrix: ``|x| - 2 x.c + |c|^2``
-    per cluster, nearest first by distance then number. Returns the cluster
-    and squared distance per user, with the flattened indices and their
-    owners. It only needs NumPy on the executors."""
-
-    def nearest(lists):
-        c = bc_centroids.value
-        n = len(lists)
-        lengths = np.fromiter((len(a) for a in lists), dtype=np.int64, count=n)
-        idx = np.concatenate(lists).astype(np.int64) if n else np.zeros(0, dtype=np.int64)
-        owner = np.repeat(np.arange(n), lengths)
-        d = np.empty((n, c.shape[0]))
-        for j in range(c.shape[0]):
-            dot = np.bincount(owner, weights=c[j, idx], minlength=n)
+    against the broadcast centroids: ``|x| - 2 x.c + |c|^2`` per cluster,
+    nearest first by distance then number. Centroids are ``k x P`` counts of
+    members, the cluster sizes that divide them, and ``|c|^2``. Returns the
+    cluster and squared distance per user. It only needs NumPy on the executors."""
+
+    def nearest(lengths, idx, owner):
+        counts, sizes, csq = bc_centroids.value
+        n = len(lengths)
+        d = np.empty((n, len(sizes)))
+        for j in range(len(sizes)):
+            dot = np.bincount(owner, weights=counts[j, idx] / sizes[j], minlength=n)
             d[:, j] = lengths - 2.0 * dot + csq[j]
         j = d.argmin(axis=1) if n else np.zeros(0, dtype=np.int64)
-        return j, np.maximum(d[np.arange(n), j], 0.0), idx, owner
+        return j, np.maximum(d[np.arange(n), j], 0.0)
 
     return nearest
 
 
+def _flat(lists):
+    """Lengths, flattened indices and their owners of product-index arrays."""
+    lengths = np.fromiter((len(a) for a in lists), dtype=np.int64, count=len(lists))
+    idx = np.concatenate(lists).astype(np.int64) if len(lists) else np.zeros(0, dtype=np.int64)
+    return lengths, idx, np.repeat(np.arange(len(lists)), lengths)
+
+
 def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int, k: int = 20, seed: int = 191,
                             max_iter: int = 100) -> SparseResult:
     """Sparse k-means with the centroid matrix broadcast.
 
     Users are ``(user_id, indices)`` lists of product positions, built and
     checkpointed once. Each round every Arrow batch scores its users with
-    NumPy and emits sparse partial counts ``(cluster, product, n)`` plus the
-    cluster sizes; Spark sums them, and the at most ``k x P`` totals (the
-    size the broadcast already allows) become the next centroids.
+    NumPy against the last centroids and those before. Only users who change
+    their cluster emit ``(cluster, product, n)``: their products leave one
+    cluster's counts and join another's. Spark sums these changes, and the
+    counts they lead to (the size the broadcast already allows) become the
+    next centroids.
     """
     spark = items.sparkSession
     sc = spark.sparkContext
@@ -344,30 +360,34 @@ def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = seed_users(vectors, k, seed).orderBy("cluster").collect()
     k = len(seeds)
-    cents = np.zeros((k, n_products))
-    for r in seeds:
-        cents[r["cluster"], list(r["indices"])] = 1.0
     p = n_products
+    # A centroid is the members' counts over the cluster's size; a seed is its own only member.
+    cents, cent_sizes = np.zeros((k, p), dtype=np.int32), np.ones(k, dtype=np.int64)
+    for r in seeds:
+        cents[r["cluster"], list(r["indices"])] = 1
+    members, sizes = np.zeros((k, p), dtype=np.int32), np.zeros(k, dtype=np.int64)
     id_type = vectors.schema["user_id"].dataType.simpleString()
 
-    def round_counts(centroids):
-        bc = sc.broadcast(centroids)
-        nearest = _sparse_nearest(bc, (centroids * centroids).sum(axis=1))
-        n_clusters = centroids.shape[0]
+    def changes(new, old):
+        nearest, before = _sparse_nearest(new), _sparse_nearest(old) if old else None
 
         def partial_counts(batches):
             for batch in batches:
                 if len(batch) == 0:
                     continue
-                j, _, idx, owner = nearest(batch["indices"].to_numpy())
-                keys, counts = np.unique(j[owner] * p + idx, return_counts=True)
-                sizes = np.bincount(j, minlength=n_clusters)
-                used = np.nonzero(sizes)[0]
-                yield pd.DataFrame({
-                    "cluster": np.concatenate([keys // p, used]).astype("int32"),
-                    "product": np.concatenate([keys % p, np.full(len(used), -1)]).astype("int32"),
-                    "n": np.concatenate([counts, sizes[used]]).astype("int64"),
-                })
+                lengths, idx, owner = _flat(batch["indices"].to_numpy())
+                j = nearest(lengths, idx, owner)[0]
+                was = before(lengths, idx, owner)[0] if before else np.full(len(j), -1)
+                moved = j != was
+                for cluster, one in ((j, 1), (was, -1)) if before else ((j, 1),):
+                    of = moved[owner]
+                    keys, counts = np.unique(cluster[owner[of]] * p + idx[of], return_counts=True)
+                    used, users = np.unique(cluster[moved], return_counts=True)
+                    yield pd.DataFrame({
+                        "cluster": np.concatenate([keys // p, used]).astype("int32"),
+                        "product": np.concatenate([keys % p, np.full(len(used), -1)]).astype("int32"),
+                        "n": one * np.concatenate([counts, users]).astype("int64"),
+                    })
 
         totals = (
             vectors.select("indices")
@@ -376,33 +396,36 @@ def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int,
             .agg(F.sum("n").alias("n"))
             .toArrow()
         )
-        bc.unpersist()
         return (totals.column("cluster").to_numpy(), totals.column("product").to_numpy(),
                 totals.column("n").to_numpy())
 
     rounds, converged = 0, False
+    bc, old = sc.broadcast((cents, cent_sizes, _squares(cents, cent_sizes))), None
     for rounds in range(1, max_iter + 1):
-        cl, prod, n = round_counts(cents)
+        cl, prod, n = changes(bc, old)
         is_size = prod < 0
-        sizes = np.zeros(k, dtype=np.int64)
-        sizes[cl[is_size]] = n[is_size]
-        moved = cents.copy()
-        moved[sizes > 0] = 0.0
+        sizes[cl[is_size]] += n[is_size]
         m = ~is_size
-        moved[cl[m], prod[m]] = n[m] / sizes[cl[m]]
-        if np.array_equal(moved, cents):
+        members[cl[m], prod[m]] += n[m].astype(np.int32)
+        # An empty cluster keeps its centroid.
+        moved = [j for j in range(k) if sizes[j] and not np.array_equal(members[j] / sizes[j], cents[j] / cent_sizes[j])]
+        if not moved:
             converged = True
             break
         if rounds == max_iter:
             break
-        cents = moved
+        # New arrays: the broadcast may still read the last ones.
+        cents, cent_sizes = cents.copy(), cent_sizes.copy()
+        cents[moved], cent_sizes[moved] = members[moved], sizes[moved]
+        if old:
+            old.unpersist()
+        bc, old = sc.broadcast((cents, cent_sizes, _squares(cents, cent_sizes))), bc
 
-    bc = sc.broadcast(cents)
-    nearest = _sparse_nearest(bc, (cents * cents).sum(axis=1))
+    nearest = _sparse_nearest(bc)
 
     def score(batches):
         for batch in batches:
-            j, d, _, _ = nearest(batch["indices"].to_numpy()) if len(batch) else (np.zeros(0), np.zeros(0), None, None)
+            j, d = nearest(*_flat(batch["indices"].to_numpy())) if len(batch) else (np.zeros(0), np.zeros(0))
             yield pd.DataFrame({"user_id": batch["user_id"], "cluster": j.astype("int32"), "sq_distance": d})
 
     assignment = cut_lineage(
@@ -412,7 +435,7 @@ def kmeans_sparse_broadcast(items: DataFrame, index: DataFrame, n_products: int,
     bc.unpersist()
     jj, pp = np.nonzero(cents)
     nonzero = spark.createDataFrame(
-        pd.DataFrame({"cluster": jj.astype("int32"), "index": pp.astype("int32"), "value": cents[jj, pp]}),
+        pd.DataFrame({"cluster": jj.astype("int32"), "index": pp.astype("int32"), "value": cents[jj, pp] / cent_sizes[jj]}),
         "cluster INT, index INT, value DOUBLE",
     )
     entries = nonzero.join(index, "index").select("cluster", "product_id", "value")

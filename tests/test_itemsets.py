@@ -39,3 +39,14 @@ def test_sets_in_a_good_share_of_baskets_need_no_copy_of_a_basket_per_item(spark
     lines = spark.createDataFrame([(i, item) for i, basket in enumerate(TOY_A * 20) for item in basket], "basket long, item string")
     got = {tuple(r["items"]): r["freq"] for r in mine_itemsets(lines, 40, per_group=25).collect()}
     assert got == brute_force(TOY_A * 20, 40)
+
+
+def test_pairs_are_counted_without_bit_sets(spark, monkeypatch):
+    def bits(*_):
+        raise AssertionError("bit sets were made to count pairs")
+
+    monkeypatch.setattr(itemsets, "LARGE_SHARE", 9)
+    monkeypatch.setattr(itemsets, "_basket_bits", bits)
+    lines = spark.createDataFrame([(i, item) for i, basket in enumerate(TOY_A) for item in basket], "basket long, item string")
+    got = {tuple(r["items"]): r["freq"] for r in mine_itemsets(lines, 2, largest=2).collect()}
+    assert got == {items: n for items, n in brute_force(TOY_A, 2).items() if len(items) < 3}

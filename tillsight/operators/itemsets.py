@@ -66,6 +66,17 @@ def _grow(items: np.ndarray, bits: np.ndarray, least: int, largest: int, before:
                 _grow(items[i + 1:][often], both[often], least, largest, found, out)
 
 
+def _find_sets(rest: pa.ChunkedArray, least: int, largest: int) -> list:
+    """The sets of up to ``largest`` items in ``least`` or more of the lists, each with its number of lists."""
+    if largest > 1:
+        out: list = []
+        _grow(*_basket_bits(rest, least), least, largest, [], out)
+        return out
+    # Single items only need counting.
+    items, n = np.unique(np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in rest.chunks]), return_counts=True)
+    return [([item], count) for item, count in zip(items[n >= least].tolist(), n[n >= least].tolist())]
+
+
 def _table(first: int, found: list) -> pa.Table:
     rest, freq = zip(*found) if found else ((), ())
     return pa.table([pa.array([first] * len(rest), pa.int32()), pa.array(rest, SETS.field("rest").type), pa.array(freq, pa.int64())], schema=SETS)
@@ -125,9 +136,7 @@ def _mine_whole_baskets(lines: DataFrame, coded: DataFrame, least: int, largest:
     enough = -(-least // groups)
 
     def mine(rows: pa.Table) -> pa.Table:
-        out: list = []
-        _grow(*_basket_bits(rows["rest"], enough), enough, largest, [], out)
-        return _table(-1, [(found, n) for found, n in out if len(found) > 1])
+        return _table(-1, [(found, n) for found, n in _find_sets(rows["rest"], enough, largest) if len(found) > 1])
 
     found = rows.groupBy("first", "group").applyInArrow(mine, ROW)
     if groups > 1:
@@ -144,9 +153,7 @@ def _mine_by_rarest_item(lines: DataFrame, coded: DataFrame, least: int, largest
     def mine(rows: pa.Table) -> pa.Table:
         first = rows["first"][0].as_py()
         enough = -(-least // groups) if first >= from_code else least
-        out: list = []
-        _grow(*_basket_bits(rows["rest"], enough), enough, largest - 1, [], out)
-        return _table(first, out)
+        return _table(first, _find_sets(rows["rest"], enough, largest - 1))
 
     found = rows.groupBy("first", "group").applyInArrow(mine, ROW)
     if groups > 1:

@@ -3,7 +3,7 @@ recommendation lists written as text."""
 
 from pyspark.sql import functions as F
 
-from tillsight.operators import evaluate, mining
+from tillsight.operators import evaluate, mining, profiles
 from tillsight.plans import mining as mining_plans
 from tillsight.plans import recommenders
 
@@ -73,3 +73,23 @@ def test_recommendation_text_reads_back_as_the_lists(spark, sf001, tmp_path):
     user = min(expected)
     line = lines.where((F.col("recommender") == name) & (F.col("user_id") == user)).first()["line"]
     assert line == f"{user};{','.join(map(str, expected[user]))}"
+
+
+def test_all_recommenders_read_the_lines_of_users_once(spark, sf001, tmp_path):
+    tables = recommenders.training_tables(spark, sf001, str(tmp_path / "out"), all_recommenders=True)
+    plain = recommenders.training_tables(spark, sf001)
+    for name in ("users", "memberships", "current_cohorts"):
+        few = getattr(tables, name)
+        assert few.inputFiles() == []
+        assert sorted(map(repr, few.collect())) == sorted(map(repr, getattr(plain, name).collect()))
+
+
+def test_profiles_from_last_lines_keep_nulls_and_changes(spark):
+    rows = [(1, 7, "F", None), (2, 7, "F", None), (3, 7, None, "A"), (4, 7, "F", None), (5, 8, None, None), (5, 8, None, None), (6, 9, "M", "B")]
+    lines = spark.createDataFrame(rows, "line_id long, user_id long, gender string, city_category string")
+    keys = ["gender", "city_category"]
+    few = profiles.profile_lines(lines, keys)
+    assert few.count() == 4
+    assert {tuple(r) for r in profiles.last_profile(few, keys).collect()} == {(7, "F", None), (8, None, None), (9, "M", "B")}
+    for operator in (profiles.last_profile, profiles.cohort_membership):
+        assert sorted(map(repr, operator(few, keys).collect())) == sorted(map(repr, operator(lines, keys).collect()))

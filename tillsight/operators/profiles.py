@@ -172,6 +172,13 @@ def cohort_membership(lines: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> Da
     return lines.select("user_id", *keys).distinct()
 
 
+def profile_lines(lines: DataFrame, keys: Sequence[str] = COHORT_KEYS) -> DataFrame:
+    """Each tuple of each user with its last line: ``(user_id, keys..., line_id)``.
+    :func:`cohort_membership` and :func:`last_profile` give the same for these few rows
+    as for all lines."""
+    return lines.groupBy("user_id", *keys).agg(F.max("line_id").alias("line_id"))
+
+
 def cohort_signature_counts(
     user_counts: DataFrame, membership: DataFrame, keys: Sequence[str] = COHORT_KEYS
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from tillsight.plans import profiles as profile_plans
 from tillsight.plans.output import run_dir, write_table, write_text
 from tillsight.sources import text_layouts
 from tillsight.sources.logs import DEMOGRAPHICS
+from tillsight.workspace import cut_lineage
 
 _SLOTS = ("category_1", "category_2", "category_3")
 
@@ -111,8 +112,8 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
     """Derive all recommender inputs from one copy of the distinct training
     lines. With ``out`` the lines, baskets and catalogue are written there
     first, so several recommenders share one de-duplication and one order
-    numbering instead of each recomputing them. ``all_recommenders`` also writes
-    the counts that only some of them share."""
+    numbering instead of each recomputing them. ``all_recommenders`` also stores
+    the counts and profiles that only some of them share."""
     keys = list(DEMOGRAPHICS)
     lines = inputs.train_lines(spark, data_dir, "user_id", "product_id", *keys, *_SLOTS)
     if out:
@@ -132,9 +133,13 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
     if out and all_recommenders:
         user_counts = write_table(user_counts, f"{out}/_inputs/user_signature_counts")
         vectors = write_table(vectors, f"{out}/_inputs/user_category_vectors")
-    members = profiles.cohort_membership(lines, keys)
+    user_lines = lines
+    if out and all_recommenders:
+        # Not a table: joins would take the small size of its files for that of its rows.
+        user_lines = cut_lineage(profiles.profile_lines(lines, keys))
+    members = profiles.cohort_membership(user_lines, keys)
     return TrainingTables(
-        users=lines.select("user_id").distinct(),
+        users=user_lines.select("user_id").distinct(),
         vectors=vectors,
         bestsellers=catalog.category_bestsellers(catalog.category_line_counts(lines), 3),
         signatures=sigs,
@@ -142,7 +147,7 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
         user_signature_counts=user_counts,
         memberships=members,
         cohort_counts=profiles.cohort_signature_counts(user_counts, members, keys),
-        current_cohorts=profiles.last_profile(lines, keys),
+        current_cohorts=profiles.last_profile(user_lines, keys),
     )
 
 

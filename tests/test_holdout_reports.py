@@ -3,7 +3,8 @@ recommendation lists written as text."""
 
 from pyspark.sql import functions as F
 
-from tillsight.operators import evaluate, mining, profiles
+from tillsight.operators import catalog, evaluate, mining, profiles
+from tillsight.plans import catalogue as catalogue_plans
 from tillsight.plans import mining as mining_plans
 from tillsight.plans import recommenders
 
@@ -93,3 +94,21 @@ def test_profiles_from_last_lines_keep_nulls_and_changes(spark):
     assert {tuple(r) for r in profiles.last_profile(few, keys).collect()} == {(7, "F", None), (8, None, None), (9, "M", "B")}
     for operator in (profiles.last_profile, profiles.cohort_membership):
         assert sorted(map(repr, operator(few, keys).collect())) == sorted(map(repr, operator(lines, keys).collect()))
+
+
+def test_recommenders_read_the_lines_of_products_once(spark, sf001, tmp_path):
+    tables = recommenders.training_tables(spark, sf001, str(tmp_path / "out"))
+    files = tables.bestsellers.inputFiles()
+    assert files and all("/_inputs/product_lines/" in f for f in files)
+    plain = catalogue_plans.category_bestsellers(spark, sf001)
+    assert sorted(map(repr, tables.bestsellers.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_products_from_counted_lines_keep_nulls_and_repeats(spark):
+    rows = [("P1", 5, 8, None), ("P1", 5, 8, None), ("P1", 5, None, None), ("P2", 3, 3, 3), ("P3", None, None, None), ("P3", None, None, None), (None, 4, None, 4)]
+    lines = spark.createDataFrame(rows, "product_id string, category_1 int, category_2 int, category_3 int")
+    few = catalog.product_lines(lines)
+    assert few.count() == 5
+    for operator in (catalog.product_signatures, catalog.product_popularity, catalog.category_line_counts):
+        assert sorted(map(repr, operator(few).collect())) == sorted(map(repr, operator(lines).collect()))
+    assert {tuple(r) for r in catalog.product_popularity(few).collect()} == {("P1", 3), ("P2", 1), ("P3", 2), (None, 1)}

@@ -9,7 +9,7 @@ unrelated. All inputs here are distinct lines (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import signature_key
@@ -38,10 +38,21 @@ def explode_categories(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_lines(lines: DataFrame) -> DataFrame:
+    """Lines per product and category slots: ``(product_id, category_1..3, n_lines)``.
+    The product operators below take these few rows instead of all lines."""
+    return lines.groupBy("product_id", "category_1", "category_2", "category_3").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def _line_count(lines: DataFrame) -> Column:
+    """Number of lines: rows of :func:`product_lines` stand for several."""
+    return F.sum("n_lines") if "n_lines" in lines.columns else F.count(F.lit(1))
+
+
 def product_popularity(lines: DataFrame) -> DataFrame:
     """Distinct lines per product. Partial counts are combined map-side, so
     even a product holding a large share of the log costs one row per task."""
-    return lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
+    return lines.groupBy("product_id").agg(_line_count(lines).alias("popularity"))
 
 
 def product_repeat_rate(basket_items: DataFrame) -> DataFrame:
@@ -122,10 +133,10 @@ def category_line_counts(lines: DataFrame) -> DataFrame:
     even if several of its slots name it."""
     slots = F.array_distinct(F.array("category_1", "category_2", "category_3"))
     return (
-        lines.select("product_id", F.explode(slots).alias("category"))
+        lines.select("product_id", F.explode(slots).alias("category"), *[c for c in ("n_lines",) if c in lines.columns])
         .where(F.col("category").isNotNull())
         .groupBy("category", "product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_line_count(lines).alias("n"))
     )
 
 

@@ -119,10 +119,13 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
     if out:
         lines = write_table(lines, f"{out}/_inputs/lines")
     items = orders.basket_lines(orders.assign_order_ids(lines.select("line_id", "user_id", "product_id")))
-    sigs = catalog.product_signatures(lines)
-    pop = catalog.product_popularity(lines)
+    product_lines = catalog.product_lines(lines)
     if out:
         items = write_table(items, f"{out}/_inputs/basket_items")
+        product_lines = write_table(product_lines, f"{out}/_inputs/product_lines")
+    sigs = catalog.product_signatures(product_lines)
+    pop = catalog.product_popularity(product_lines)
+    if out:
         sigs = write_table(sigs, f"{out}/_inputs/signatures")
         pop = write_table(pop, f"{out}/_inputs/popularity")
     cat = catalog.catalogue(sigs, pop)
@@ -141,7 +144,7 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
     return TrainingTables(
         users=user_lines.select("user_id").distinct(),
         vectors=vectors,
-        bestsellers=catalog.category_bestsellers(catalog.category_line_counts(lines), 3),
+        bestsellers=catalog.category_bestsellers(catalog.category_line_counts(product_lines), 3),
         signatures=sigs,
         catalogue=cat,
         user_signature_counts=user_counts,

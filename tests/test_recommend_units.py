@@ -1,6 +1,7 @@
 """Budget walk, zero-filled rankings and hit rules on invented inputs."""
 
 from tillsight.operators import evaluate, recommend
+from tillsight.plans import recommenders
 
 
 def test_budget_walk_takes_past_small_signatures(spark):
@@ -67,3 +68,10 @@ def test_written_lists_are_not_broadcast_by_their_file_size(spark, tmp_path):
     plan = hits._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
     assert {r["order_id"]: r["hit"] for r in hits.collect()} == {1: True, 2: False, 3: False}
+
+
+def test_mixed_lists_rank_the_log_once(spark, sf001):
+    # The lists come from the stored walk and catalogue, not from further scans of the log.
+    lists = recommenders.recommend_mixed(spark, sf001)
+    assert lists.inputFiles() == []
+    assert {r["source"] for r in lists.select("source").distinct().collect()} == {"random", "popular"}

recommend_mixed: rank the products of the log once

Symptom: recommend_mixed shuffles 643 MB for a log of 77 MB (5 million lines).
Evidence: Spark's event log shows three shuffles of all lines, 63 MB each, that remove copies before products are ranked: for the signature sizes, the walk and the lists.
Fix: The ranked catalogue is stored in the checkpoint folder and read from there by all three.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3964 -> 2240 s, shuffle 6.64 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.23 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 19841 -> 10704 s, shuffle 41.48 -> 32.05 GB, spill 0.54 -> 0.59 GB, read 11.02 -> 7.37 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2431 -> 2000 s, shuffle 6.30 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -61,11 +61,11 @@ def recommend_by_cohort(spark: SparkSession, data_dir: str, n: int = 6, m: int =
 
 def recommend_mixed(spark: SparkSession, data_dir: str, n: int = 6, m: int = 6, seed: int = 191) -> DataFrame:
     """Seeded-random and most popular products of each user's own top signatures."""
+    # The walk, the draw and the popular half each read the catalogue: stored, the log is
+    # ranked once.
+    cat = cut_lineage(catalogue_plans.ranked_catalogue(spark, data_dir))
     return recommend.recommend_mixed(
-        profile_plans.user_signature_counts(spark, data_dir),
-        _users(spark, data_dir),
-        catalogue_plans.ranked_catalogue(spark, data_dir),
-        n, m, seed,
+        profile_plans.user_signature_counts(spark, data_dir), _users(spark, data_dir), cat, n, m, seed
     )
 
 

recommend_mixed: sort the random draw by digests as bytes

Symptom: The random half of recommend_mixed shuffles 45.4 MB over 5 million lines, most of it digests.
Evidence: Spark's event log; every drawn product travels with the 32 characters of its hex digest, which do not compress.
Fix: Digests leave the draw as 16 bytes, which sort in the same order.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3964 -> 2240 s, shuffle 6.64 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.23 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 19841 -> 10704 s, shuffle 41.48 -> 32.05 GB, spill 0.54 -> 0.59 GB, read 11.02 -> 7.37 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2431 -> 2000 s, shuffle 6.30 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -168,16 +168,17 @@ def draw_products(wanted: DataFrame, catalogue: DataFrame, seed: int, most: int)
     # Dealt out evenly: most block pairs belong to a few large signatures.
     n = max(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), wanted.sparkSession.sparkContext.defaultParallelism)
     pairs = users.join(products, "signature").repartition(n, "signature", "_users", "_products").select("signature", "users", "products")
-    schema = "user_id long, signature string, product_id string, _h string"
+    # Digests are compared as bytes: the order is that of their hex text, in half the space.
+    schema = "user_id long, signature string, product_id string, _h binary"
 
     def best(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 signature, users, names = (batch.column(c)[i].as_py() for c in range(3))
                 drawn = smallest_digests([u["prefix"].encode() for u in users], [p.encode() for p in names], most)
-                rows = [(u["user_id"], signature, names[j], h) for u, found in zip(users, drawn) for h, j in found]
+                rows = [(u["user_id"], signature, names[j], bytes.fromhex(h)) for u, found in zip(users, drawn) for h, j in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(col, kind) for col, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.string()))],
+                    [pa.array(col, kind) for col, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.string(), pa.binary()))],
                     names=["user_id", "signature", "product_id", "_h"],
                 )
 

@@ -140,7 +140,9 @@ def training_tables(spark: SparkSession, data_dir: str, out: str | None = None,
     if out and all_recommenders:
         # Not a table: joins would take the small size of its files for that of its rows.
         user_lines = cut_lineage(profiles.profile_lines(lines, keys))
-    members = profiles.cohort_membership(user_lines, keys)
+    # From all lines: dealt out by the size of so few rows, the members' many signature
+    # counts would be summed up in too few tasks.
+    members = profiles.cohort_membership(lines, keys)
     return TrainingTables(
         users=user_lines.select("user_id").distinct(),
         vectors=vectors,
